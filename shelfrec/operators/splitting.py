@@ -107,12 +107,13 @@ def number_within_user(interactions: DataFrame, block_bits: int = BOOK_BLOCK_BIT
     """user_id, book_id, rating, rn: each reader's rated rows numbered 1..n in
     (book_id, rating) order."""
     groups = with_group_offsets(rating_groups(rated_rows(interactions)), block_bits)
-    return groups.select(
+    numbered = groups.select(
         "user_id",
         "book_id",
         "rating",
-        F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col("c"))).cast("int").alias("rn"),
+        F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col("c"))).alias("rn"),
     )
+    return numbered.withColumn("rn", F.col("rn").cast("int"))
 
 
 def _expand(df: DataFrame, parts: list[tuple[Column, Column]], cols: list[str], label: str) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfrec.functions.vectors import factor_rank
 from shelfrec.operators import ranking, scoring, topk
 from shelfrec.operators.splitting import rated_rows
 from shelfrec.plans.common import load, saved_split, split_rows
+from shelfrec.plans.prepare import _COHORTS
 
 K = 500
 
@@ -206,3 +207,158 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = K, seed
         F.try_divide(F.col("n_books_recommended").cast("double"), n_books).alias("coverage"),
         F.try_divide(F.col("top_users").cast("double"), n_users).alias("top_book_share"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views) stating what the jobs return.
+
+
+_RANK = 10
+_DOT = " + ".join(f"CAST(u.features[{i}] AS DOUBLE) * CAST(b.features[{i}] AS DOUBLE)" for i in range(1, _RANK + 1))
+
+_SPLIT_CTE = f"""{_COHORTS},
+split AS (
+  SELECT user_id, book_id, rating,
+    CASE WHEN cohort = 'val' AND rn % 2 = 1 THEN 'val'
+         WHEN cohort = 'test' AND rn % 2 = 0 THEN 'test' ELSE 'train' END AS split
+  FROM numbered
+)"""
+
+
+def _held_out_ctes(split: str, k: int = K) -> str:
+    return f"""{_SPLIT_CTE},
+held AS (SELECT * FROM split WHERE split = '{split}'),
+qusers AS (SELECT DISTINCT h.user_id FROM held h JOIN user_factors f ON f.id = h.user_id),
+scored AS (
+  SELECT q.user_id, b.id AS book_id, {_DOT} AS score
+  FROM qusers q JOIN user_factors u ON u.id = q.user_id CROSS JOIN book_factors b
+),
+top AS (
+  SELECT * FROM (
+    SELECT user_id, book_id, score,
+           row_number() OVER (PARTITION BY user_id ORDER BY score DESC, book_id ASC) AS pos
+    FROM scored) WHERE pos <= {k}
+),
+lists AS (SELECT * FROM top WHERE score >= 3.0),
+truth AS (SELECT DISTINCT user_id, book_id FROM held WHERE rating >= 3),
+tsize AS (SELECT user_id, COUNT(*) AS n_truth FROM truth GROUP BY user_id),
+hits AS (
+  SELECT l.user_id, l.pos,
+         row_number() OVER (PARTITION BY l.user_id ORDER BY l.pos) AS hits_so_far
+  FROM lists l JOIN truth t ON t.user_id = l.user_id AND t.book_id = l.book_id
+),
+per_user AS (
+  SELECT s.user_id, COALESCE(COUNT(h.pos), 0) / {float(k)} AS prec,
+         COALESCE(SUM(h.hits_so_far / h.pos), 0) / MAX(s.n_truth) AS ap
+  FROM tsize s JOIN qusers q ON q.user_id = s.user_id
+  LEFT JOIN hits h ON h.user_id = s.user_id
+  GROUP BY s.user_id
+),
+errs AS (
+  SELECT h.rating - ({_DOT}) AS e
+  FROM held h JOIN user_factors u ON u.id = h.user_id JOIN book_factors b ON b.id = h.book_id
+)"""
+
+
+def _metrics_sql(split: str) -> str:
+    return f"""
+WITH {_held_out_ctes(split)}
+SELECT COUNT(*) AS n_users, (SELECT sqrt(avg(e * e)) FROM errs) AS rmse,
+       avg(prec) AS precision_at_k, avg(ap) AS map
+FROM per_user
+"""
+
+
+VALIDATION_METRICS_SQL = _metrics_sql("val")
+TEST_METRICS_SQL = _metrics_sql("test")
+
+VALIDATION_TOP_K_SQL = f"""
+WITH {_held_out_ctes('val')}
+SELECT user_id, CAST(pos AS INTEGER) AS pos, book_id, score FROM top
+"""
+
+VALIDATION_PRECISION_SQL = f"WITH {_held_out_ctes('val')} SELECT COUNT(*) AS n_users, avg(prec) AS precision_at_k FROM per_user"
+VALIDATION_MAP_SQL = f"WITH {_held_out_ctes('val')} SELECT COUNT(*) AS n_users, avg(ap) AS map FROM per_user"
+
+VALIDATION_PASSING_ITEMS_SQL = f"""
+WITH {_held_out_ctes('val')}
+SELECT q.user_id,
+       COALESCE(list(l.book_id ORDER BY l.pos) FILTER (WHERE l.book_id IS NOT NULL), []) AS book_ids
+FROM (SELECT DISTINCT user_id FROM top) q LEFT JOIN lists l ON l.user_id = q.user_id
+GROUP BY q.user_id
+"""
+
+VALIDATION_RELEVANT_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT user_id, book_id, rating FROM split WHERE split = 'val' AND rating >= 3
+"""
+
+VALIDATION_TRUTH_LIST_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT user_id, list(book_id ORDER BY book_id) AS book_ids
+FROM split WHERE split = 'val' AND rating >= 3 GROUP BY user_id
+"""
+
+VALIDATION_TRUTH_SET_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT user_id, list(DISTINCT book_id ORDER BY book_id) AS book_ids
+FROM split WHERE split = 'val' AND rating >= 3 GROUP BY user_id
+"""
+
+RATING_PREDICTIONS_SQL = f"""
+SELECT i.user_id, i.book_id, i.rating, {_DOT} AS prediction
+FROM interactions i JOIN user_factors u ON u.id = i.user_id JOIN book_factors b ON b.id = i.book_id
+WHERE i.rating > 0
+"""
+
+PREDICTION_RMSE_SQL = f"""
+SELECT COUNT(*) AS n_rows, sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse
+FROM ({RATING_PREDICTIONS_SQL})
+"""
+
+VALIDATION_COLD_START_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE u.id IS NULL) AS n_no_user,
+       COUNT(*) FILTER (WHERE b.id IS NULL) AS n_no_book,
+       COUNT(*) FILTER (WHERE u.id IS NOT NULL AND b.id IS NOT NULL) AS n_scored
+FROM split s LEFT JOIN user_factors u ON u.id = s.user_id LEFT JOIN book_factors b ON b.id = s.book_id
+WHERE s.split = 'val'
+"""
+
+GLOBAL_MEAN_BASELINE_SQL = f"""
+WITH {_SPLIT_CTE},
+m AS (SELECT COUNT(*) AS n_train, avg(CAST(rating AS DOUBLE)) AS mean_rating FROM split WHERE split = 'train')
+SELECT m.n_train, m.mean_rating, COUNT(*) AS n_val,
+       sqrt(avg((s.rating - m.mean_rating) * (s.rating - m.mean_rating))) AS rmse
+FROM split s CROSS JOIN m WHERE s.split = 'val' GROUP BY m.n_train, m.mean_rating
+"""
+
+POPULARITY_BASELINE_SQL = f"""
+WITH {_SPLIT_CTE},
+popular AS (
+  SELECT book_id, row_number() OVER (ORDER BY n DESC, book_id ASC) AS pos FROM (
+    SELECT book_id, COUNT(*) AS n FROM split WHERE split = 'train' AND rating >= 3 GROUP BY book_id)
+  QUALIFY pos <= {K}
+),
+truth AS (SELECT DISTINCT user_id, book_id FROM split WHERE split = 'val' AND rating >= 3),
+tsize AS (SELECT user_id, COUNT(*) AS n_truth FROM truth GROUP BY user_id),
+hits AS (
+  SELECT t.user_id, p.pos, row_number() OVER (PARTITION BY t.user_id ORDER BY p.pos) AS c
+  FROM truth t JOIN popular p USING (book_id)
+),
+per_user AS (
+  SELECT s.user_id, COUNT(h.pos) / {float(K)} AS prec, COALESCE(SUM(h.c / h.pos), 0) / MAX(s.n_truth) AS ap
+  FROM tsize s LEFT JOIN hits h USING (user_id) GROUP BY s.user_id
+)
+SELECT COUNT(*) AS n_users, avg(prec) AS precision_at_k, avg(ap) AS map FROM per_user
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {_held_out_ctes('val')},
+per_book AS (SELECT book_id, COUNT(DISTINCT user_id) AS n FROM top GROUP BY book_id)
+SELECT (SELECT COUNT(DISTINCT user_id) FROM top) AS n_users,
+       COUNT(*) AS n_books_recommended,
+       COUNT(*) / (SELECT COUNT(*) FROM book_factors) AS coverage,
+       MAX(n) / (SELECT COUNT(DISTINCT user_id) FROM top) AS top_book_share
+FROM per_book
+"""
