@@ -266,3 +266,37 @@ FROM interactions i
 JOIN (SELECT DISTINCT user_id_csv, user_id FROM user_id_map) u ON u.user_id_csv = CAST(i.user_id AS VARCHAR)
 JOIN (SELECT DISTINCT book_id_csv, book_id FROM book_id_map) b ON b.book_id_csv = CAST(i.book_id AS VARCHAR)
 """
+
+GENRE_SUMMARY_SQL = """
+WITH votes AS (
+  SELECT book_id, """ + ", ".join(
+    f"SUM(genres.{g}) AS {g}"
+    for g in ("children", "comics", "fantasy", "fiction", "history", "mystery", "nonfiction", "poetry",
+              "romance", "young_adult")
+) + """
+  FROM book_genres GROUP BY book_id
+),
+dominant AS (
+  SELECT book_id AS external_id,
+    CASE WHEN COALESCE(children, comics, fantasy, fiction, history, mystery, nonfiction, poetry, romance,
+                       young_adult) IS NULL THEN 'none'
+    ELSE CASE """ + " ".join(
+    f"WHEN COALESCE({g}, 0) = GREATEST(COALESCE(children, 0), COALESCE(comics, 0), COALESCE(fantasy, 0), "
+    f"COALESCE(fiction, 0), COALESCE(history, 0), COALESCE(mystery, 0), COALESCE(nonfiction, 0), "
+    f"COALESCE(poetry, 0), COALESCE(romance, 0), COALESCE(young_adult, 0)) THEN '{g}'"
+    for g in ("children", "comics", "fantasy", "fiction", "history", "mystery", "nonfiction", "poetry",
+              "romance", "young_adult")
+) + """ END END AS genre
+  FROM votes
+),
+lookup AS (
+  SELECT DISTINCT CAST(book_id_csv AS BIGINT) AS book_id, book_id AS external_id
+  FROM book_id_map WHERE regexp_full_match(book_id_csv, '[0-9]+')
+),
+book_genre AS (SELECT l.book_id, d.genre FROM lookup l JOIN dominant d USING (external_id))
+SELECT COALESCE(g.genre, 'unknown') AS genre, COUNT(*) AS n_ratings, COUNT(DISTINCT i.user_id) AS n_readers,
+       avg(i.rating) AS avg_rating
+FROM interactions i LEFT JOIN book_genre g ON g.book_id = i.book_id
+WHERE i.book_id IS NOT NULL AND i.rating BETWEEN 1 AND 5
+GROUP BY 1
+"""

@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -54,10 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+OUTPUT_ROOT_CONF = "spark.shelfrec.outputDir"
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder for tables a job writes."""
-    root = ensure_checkpoint_dir(spark)
-    return "/".join([root.rstrip("/"), "shelfrec", *parts])
+    """A path for tables a job writes: below ``spark.shelfrec.outputDir`` when
+    set, else below the shared checkpoint folder."""
+    root = spark.conf.get(OUTPUT_ROOT_CONF, None)
+    if not root:
+        root = ensure_checkpoint_dir(spark).rstrip("/") + "/shelfrec"
+    return "/".join([root.rstrip("/"), *parts])
 
 
 def dataset_name(data_dir: str) -> str:
