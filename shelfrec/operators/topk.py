@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUERY_BLOCK_ROWS = 4096
+MIN_QUERY_BLOCK_ROWS = 128
 ITEM_BLOCK_ROWS = 262144
 SCORE_CHUNK = 256
 
@@ -115,7 +116,14 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
     if n_queries == 0 or n_items == 0:
         empty = queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
         return empty.select("qid", "pos", "iid", "score")
-    q_blocks = max(1, math.ceil(n_queries / query_block_rows))
+    # enough query blocks to keep every core busy, but none smaller than
+    # MIN_QUERY_BLOCK_ROWS (each extra block copies the item side once more)
+    parallelism = queries.sparkSession.sparkContext.defaultParallelism
+    q_blocks = max(
+        1,
+        math.ceil(n_queries / query_block_rows),
+        min(parallelism, n_queries // MIN_QUERY_BLOCK_ROWS),
+    )
     i_blocks = max(1, math.ceil(n_items / item_block_rows))
     q = queries.select(
         F.col("id").alias("qid"),

@@ -95,7 +95,7 @@ def upsert_shelf_state(stream: DataFrame, state_dir: str, checkpoint: str,
         )
         if path_exists(spark, table):
             touched = incoming.select("bucket").distinct()
-            current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
+            current = spark.read.parquet(table).join(touched, "bucket", "left_semi").drop("bucket")
             merged = winning_events(current.unionByName(incoming.drop("bucket")))
             merged = merged.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
         else:
