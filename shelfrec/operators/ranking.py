@@ -56,10 +56,15 @@ def truth_list(rows: DataFrame, min_rating: float = RELEVANT_RATING, distinct: b
     )
 
 
-def cut_by_score(lists: DataFrame, min_score: float = SCORE_CUT) -> DataFrame:
-    """Keep list entries scoring at least ``min_score``, renumbering positions
-    in the kept order. On a list sorted by score this keeps a prefix."""
+def cut_by_score(lists: DataFrame, min_score: float = SCORE_CUT, sorted_by_score: bool = True) -> DataFrame:
+    """Keep list entries scoring at least ``min_score``.
+
+    Lists ranked by score descending keep a prefix, so positions stay as they
+    are and no shuffle is needed; otherwise the kept entries are renumbered.
+    """
     kept = lists.where(F.col("score") >= min_score)
+    if sorted_by_score:
+        return kept
     w = Window.partitionBy("user_id").orderBy("pos")
     return kept.withColumn("pos", F.row_number().over(w))
 

@@ -55,18 +55,15 @@ def active_users(interactions: DataFrame, min_rated: int = MIN_RATED) -> DataFra
     return active_users_from_groups(rating_groups(rated_rows(interactions)), min_rated)
 
 
-def cohort_of(user: Column, seed: int = 42, train_frac: float = 0.6, val_frac: float = 0.2) -> Column:
-    u = unit_hash(SPLIT_SALT, seed, user)
-    return (
-        F.when(u < F.lit(train_frac), F.lit("train"))
-        .when(u < F.lit(train_frac + val_frac), F.lit("val"))
+def assign_cohorts(users: DataFrame, seed: int = 42, train_frac: float = 0.6, val_frac: float = 0.2) -> DataFrame:
+    """user_id, cohort for each given user (the hash is computed once per user)."""
+    hashed = users.select("user_id", unit_hash(SPLIT_SALT, seed, F.col("user_id")).alias("_u"))
+    cohort = (
+        F.when(F.col("_u") < F.lit(train_frac), F.lit("train"))
+        .when(F.col("_u") < F.lit(train_frac + val_frac), F.lit("val"))
         .otherwise(F.lit("test"))
     )
-
-
-def assign_cohorts(users: DataFrame, seed: int = 42) -> DataFrame:
-    """user_id, cohort for each given user."""
-    return users.select("user_id", cohort_of(F.col("user_id"), seed).alias("cohort"))
+    return hashed.select("user_id", cohort.alias("cohort"))
 
 
 def with_group_offsets(groups: DataFrame, block_bits: int = BOOK_BLOCK_BITS) -> DataFrame:

@@ -125,18 +125,20 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
         min(parallelism, n_queries // MIN_QUERY_BLOCK_ROWS),
     )
     i_blocks = max(1, math.ceil(n_items / item_block_rows))
+    # both sides must carry the block keys with the same type, or equal keys
+    # would hash to different partitions
     q = queries.select(
         F.col("id").alias("qid"),
         "features",
-        F.pmod(F.xxhash64("id"), F.lit(q_blocks)).alias("qb"),
+        F.pmod(F.xxhash64("id"), F.lit(q_blocks)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1))).alias("ib"),
-    )
+    ).withColumn("ib", F.col("ib").cast("int"))
     x = items.select(
         F.col("id").alias("iid"),
         "features",
-        F.pmod(F.xxhash64("id"), F.lit(i_blocks)).alias("ib"),
+        F.pmod(F.xxhash64("id"), F.lit(i_blocks)).cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
-    )
+    ).withColumn("qb", F.col("qb").cast("int"))
     scored = (
         q.groupBy("qb", "ib")
         .cogroup(x.groupBy("qb", "ib"))

@@ -88,3 +88,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_genre_votes_json(spark: SparkSession, path: str) -> DataFrame:
+    """Genre votes stored as JSON lines (``{"book_id": ..., "genres": {...}}``),
+    read with the fixed nested schema so fields bind by name, not by the order
+    schema inference would give them."""
+    return spark.read.schema(BOOK_GENRES).json(path)

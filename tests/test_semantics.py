@@ -148,7 +148,13 @@ def test_blocked_top_k_equals_single_block(spark):
     users = _factors(spark, [(u, [rnd.uniform(-1, 1) for _ in range(4)]) for u in range(40)])
     books = _factors(spark, [(b, [rnd.uniform(-1, 1) for _ in range(4)]) for b in range(300)])
     one = topk.exact_top_k(users, books, 7).collect()
-    many = topk.exact_top_k(users, books, 7, query_block_rows=6, item_block_rows=37).collect()
+    # keep many shuffle partitions so block keys must meet by hash, not by luck
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        many = topk.exact_top_k(users, books, 7, query_block_rows=6, item_block_rows=37).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(one) == 40 * 7
     assert sorted((r["qid"], r["pos"], r["iid"]) for r in one) == sorted((r["qid"], r["pos"], r["iid"]) for r in many)
 
 
