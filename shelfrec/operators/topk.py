@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrec.session import ship_package
+
 QUERY_BLOCK_ROWS = 4096
 MIN_QUERY_BLOCK_ROWS = 128
 ITEM_BLOCK_ROWS = 262144
@@ -43,6 +45,28 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
 
 
+def fixed_order_scores(queries: np.ndarray, items: np.ndarray, metric: str = "dot") -> np.ndarray:
+    """Score matrix with every entry summed in index order.
+
+    A pair scored in different blocks must get the identical value (so
+    repeats can be recognised and ties ordered consistently); a BLAS product
+    sums in a shape-dependent order, so the sum is spelled out per dimension.
+    ``dot`` gives inner products, ``euclidean`` negative squared distances.
+    """
+    dim = queries.shape[1]
+    if metric == "dot":
+        out = np.multiply.outer(queries[:, 0], items[:, 0])
+        for j in range(1, dim):
+            out += np.multiply.outer(queries[:, j], items[:, j])
+        return out
+    diff = np.subtract.outer(queries[:, 0], items[:, 0])
+    out = diff * diff
+    for j in range(1, dim):
+        diff = np.subtract.outer(queries[:, j], items[:, j])
+        out += diff * diff
+    return -out
+
+
 def top_k_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
     """Per row of ``scores``, the column indices of the k best: score
     descending, ties by smaller id. Rows with NaN scores keep no NaN column."""
@@ -70,7 +94,7 @@ def _block_scorer(k: int):
         x = _matrix(items["features"])
         q_out, i_out, s_out, p_out = [], [], [], []
         for lo in range(0, len(qid), SCORE_CHUNK):
-            scores = q[lo:lo + SCORE_CHUNK] @ x.T
+            scores = fixed_order_scores(q[lo:lo + SCORE_CHUNK], x)
             for r, cols in enumerate(top_k_rows(scores, iid, k)):
                 q_out.append(np.full(len(cols), qid[lo + r], dtype=np.int64))
                 i_out.append(iid[cols])
@@ -109,6 +133,7 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
     ids. Output: qid, pos (1..min(k, items)), iid, score (double); ties go to
     the smaller item id. A query without items gives no rows.
     """
+    ship_package(queries.sparkSession)
     if n_queries is None:
         n_queries = queries.count()
     if n_items is None:

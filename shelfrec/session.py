@@ -68,3 +68,36 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def dataset_name(data_dir: str) -> str:
     """A short name for a folder of input tables, used to key written outputs."""
     return os.path.basename(os.path.normpath(data_dir)) or "data"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``shelfrec`` importable by Python workers (once per application).
+
+    Steps that run Python on executors (Arrow-batched pandas functions) need
+    the package there. When it is imported from a source folder, it is zipped
+    on the driver and registered with ``addPyFile``, as ``--py-files`` would.
+    """
+    import zipfile
+
+    import shelfrec
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(shelfrec.__file__))
+    parent = os.path.dirname(package_dir)
+    if os.path.isdir(package_dir):
+        folder = tempfile.mkdtemp(prefix="shelfrec-code-")
+        archive = os.path.join(folder, "shelfrec.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for dirpath, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(dirpath, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+    _SHIPPED.add(key)
