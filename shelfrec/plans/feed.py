@@ -27,22 +27,30 @@ def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> str:
+    """Bring the deduplicated events table up to date; return its folder."""
+    out, ckpt = _paths(spark, data_dir, "events")
+    jobs.ingest_events(_feed_stream(spark, data_dir), out, ckpt)
+    return out
+
+
 def shelf_events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events with normalised actions, appended by a restartable stream."""
-    out, ckpt = _paths(spark, data_dir, "events")
-    return jobs.ingest_events(_feed_stream(spark, data_dir), out, ckpt)
+    return jobs.read_events(spark, _ingested(spark, data_dir))
 
 
 def shelf_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current shelves, merged batch by batch into a state table."""
+    """Current shelves, merged batch by batch into a state table from the
+    stream of deduplicated events."""
+    events = _ingested(spark, data_dir)
     out, ckpt = _paths(spark, data_dir, "shelf_state")
-    return jobs.upsert_shelf_state(_feed_stream(spark, data_dir), out, ckpt)
+    return jobs.upsert_shelf_state(jobs.read_events_stream(spark, events), out, ckpt)
 
 
 def shelf_state_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Shelves as the feed knew them at ``as_of`` (deliveries received by then)."""
     events = load(spark, data_dir, FEED_TABLE).where(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
-    return feed.shelf_rows(feed.winning_events(feed.normalise(events)))
+    return feed.shelf_rows(feed.winning_events(feed.first_deliveries(feed.normalise(events))))
 
 
 def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = LATE_SECONDS) -> DataFrame:
@@ -62,15 +70,15 @@ def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = LA
 
 
 def hourly_shelf_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _ingested(spark, data_dir)
     out, ckpt = _paths(spark, data_dir, "hourly")
-    source = load(spark, data_dir, FEED_TABLE)
-    return jobs.hourly_activity(_feed_stream(spark, data_dir), source, out, ckpt)
+    return jobs.hourly_activity(jobs.read_events_stream(spark, events), jobs.read_events(spark, events), out, ckpt)
 
 
 def daily_top_books_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    events = _ingested(spark, data_dir)
     out, ckpt = _paths(spark, data_dir, "daily_top")
-    source = load(spark, data_dir, FEED_TABLE)
-    return jobs.daily_top_books(_feed_stream(spark, data_dir), source, out, ckpt, n)
+    return jobs.daily_top_books(jobs.read_events_stream(spark, events), jobs.read_events(spark, events), out, ckpt, n)
 
 
 # Reference SQL (DuckDB, input tables as views) stating what the jobs return.
@@ -88,9 +96,10 @@ DISTINCT_EVENTS_SQL = f"WITH {_FIRST_DELIVERIES} SELECT * FROM first"
 def _shelf_sql(where: str) -> str:
     return f"""
 WITH e AS (
-  SELECT DISTINCT event_id, user_id, book_id, lower(trim(action, ' \t\n\r')) AS action, is_read, rating,
+  SELECT event_id, user_id, book_id, lower(trim(action, ' \t\n\r')) AS action, is_read, rating,
          is_reviewed, event_time
   FROM shelf_events {where}
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 ),
 w AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY user_id, book_id
                                                  ORDER BY event_time DESC, event_id DESC) = 1)

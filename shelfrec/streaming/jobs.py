@@ -90,7 +90,7 @@ def upsert_shelf_state(stream: DataFrame, state_dir: str, checkpoint: str,
     table = f"{state_dir}/state"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = winning_events(normalise(batch)).withColumn(
+        incoming = winning_events(first_deliveries(normalise(batch))).withColumn(
             "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
         )
         if path_exists(spark, table):
@@ -129,21 +129,22 @@ def _hourly_aggregate(events: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), "action", "n_events", "n_rated", "avg_rating")
 
 
-def hourly_activity(stream: DataFrame, source: DataFrame, out_dir: str, checkpoint: str,
+def hourly_activity(events: DataFrame, events_table: DataFrame, out_dir: str, checkpoint: str,
                     lateness: str = LATENESS) -> DataFrame:
     """Shelf changes per event-time hour and action.
 
-    The stream counts distinct events per window with a watermark of
-    ``lateness`` and appends each window once, when event time has passed its
-    end by ``lateness``. At the end of input the windows still open are
-    finalised from ``source`` (the same feed read as a table): the result is
-    the emitted windows plus those, which equals a batch count of the feed.
+    ``events`` streams the deduplicated, normalised events table written by
+    ``ingest_events``; ``events_table`` is the same table read as a batch.
+    The stream counts events per window with a watermark of ``lateness`` and
+    appends each window once, when event time has passed its end by
+    ``lateness``. At the end of input the windows still open are finalised
+    from ``events_table``: the result is the emitted windows plus those, which
+    equals a batch count of the feed.
     """
-    spark = stream.sparkSession
-    events = normalise(stream).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
+    spark = events.sparkSession
     sink = f"{out_dir}/hourly"
     query = (
-        _hourly_aggregate(events)
+        _hourly_aggregate(events.withWatermark("event_time", lateness))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink)
@@ -152,12 +153,11 @@ def hourly_activity(stream: DataFrame, source: DataFrame, out_dir: str, checkpoi
         .start()
     )
     _run(query)
-    return _with_open_windows(spark, sink, source, "1 hour", _hourly_aggregate)
+    return _with_open_windows(spark, sink, events_table, "1 hour", _hourly_aggregate)
 
 
-def _with_open_windows(spark: SparkSession, sink: str, source: DataFrame, width: str, aggregate) -> DataFrame:
+def _with_open_windows(spark: SparkSession, sink: str, events: DataFrame, width: str, aggregate) -> DataFrame:
     emitted = spark.read.parquet(sink) if path_exists(spark, f"{sink}/_spark_metadata") else None
-    events = first_deliveries(normalise(source))
     if emitted is None:
         return aggregate(events)
     last = emitted.select(F.max("window_start")).scalar()
@@ -184,16 +184,16 @@ def _top_books(counts: DataFrame, n: int) -> DataFrame:
     )
 
 
-def daily_top_books(stream: DataFrame, source: DataFrame, out_dir: str, checkpoint: str,
+def daily_top_books(events: DataFrame, events_table: DataFrame, out_dir: str, checkpoint: str,
                     n: int = 10, lateness: str = LATENESS) -> DataFrame:
     """The ``n`` books added most often per event-time day (ties by smaller id).
 
-    A day is final once event time has passed its end by ``lateness``; each
-    batch ranks the days it finalises and writes them under its batch id. At
-    the end of input the days still open are ranked from ``source``.
+    ``events`` streams the deduplicated events table. A day is final once
+    event time has passed its end by ``lateness``; each batch ranks the days
+    it finalises and writes them under its batch id. At the end of input the
+    days still open are ranked from ``events_table``.
     """
-    spark = stream.sparkSession
-    events = normalise(stream).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
+    spark = events.sparkSession
     sink = f"{out_dir}/daily_top"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +201,7 @@ def daily_top_books(stream: DataFrame, source: DataFrame, out_dir: str, checkpoi
         _top_books(batch, n).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     query = (
-        _daily_add_counts(events)
+        _daily_add_counts(events.withWatermark("event_time", lateness))
         .writeStream.outputMode("append")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
@@ -215,7 +215,17 @@ def daily_top_books(stream: DataFrame, source: DataFrame, out_dir: str, checkpoi
     if path_exists(spark, sink):
         emitted = spark.read.parquet(sink).select("event_date", "rank", "book_id", "n_adds")
         floor = F.coalesce(emitted.select(F.max("event_date")).scalar().cast("timestamp"), epoch)
-    all_events = first_deliveries(normalise(source))
-    tail = _daily_add_counts(all_events.where(F.col("event_time") >= floor + F.expr("interval 1 day")))
+    tail = _daily_add_counts(events_table.where(F.col("event_time") >= floor + F.expr("interval 1 day")))
     tail = _top_books(tail.where(F.col("window_start") > floor), n)
     return tail if emitted is None else emitted.unionByName(tail)
+
+
+def read_events_stream(spark: SparkSession, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The deduplicated events table written by ``ingest_events``, as a stream."""
+    from shelfrec.sources.tables import SHELF_EVENTS
+
+    return (
+        spark.readStream.schema(SHELF_EVENTS)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(f"{out_dir}/events")
+    )

@@ -48,7 +48,7 @@ def test_ingest_and_upsert_survive_restarts(spark, feed_parts, scratch):
     expected_events = feed.first_deliveries(feed.normalise(events))
     assert_same_rows(ingested.select(*expected_events.columns), expected_events.toPandas())
     assert ingested.count() == events.select("event_id").distinct().count()
-    expected_shelves = feed.shelf_rows(feed.winning_events(feed.normalise(events)))
+    expected_shelves = feed.shelf_rows(feed.winning_events(feed.first_deliveries(feed.normalise(events))))
     assert_same_rows(shelves, expected_shelves.toPandas())
 
 
@@ -56,12 +56,17 @@ def test_windowed_jobs_equal_batch_counts(spark, feed_parts, scratch):
     events, folder = feed_parts
     for i in range(4):
         _publish_once(spark, folder, i)
+    silver = os.path.join(scratch, "events")
     stream = feed.read_feed_stream(spark, os.path.join(folder, "feed"))
-    hourly = jobs.hourly_activity(stream, events, os.path.join(scratch, "h"), os.path.join(scratch, "ckh"))
+    table = jobs.ingest_events(stream, silver, os.path.join(scratch, "ck0"))
+    hourly = jobs.hourly_activity(
+        jobs.read_events_stream(spark, silver), table, os.path.join(scratch, "h"), os.path.join(scratch, "ckh")
+    )
     expected = jobs._hourly_aggregate(feed.first_deliveries(feed.normalise(events)))
     assert_same_rows(hourly, expected.toPandas())
-    stream = feed.read_feed_stream(spark, os.path.join(folder, "feed"))
-    top = jobs.daily_top_books(stream, events, os.path.join(scratch, "d"), os.path.join(scratch, "ckd"))
+    top = jobs.daily_top_books(
+        jobs.read_events_stream(spark, silver), table, os.path.join(scratch, "d"), os.path.join(scratch, "ckd")
+    )
     expected_top = jobs._top_books(jobs._daily_add_counts(feed.first_deliveries(feed.normalise(events))), 10)
     assert_same_rows(top, expected_top.toPandas())
 
