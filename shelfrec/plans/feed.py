@@ -22,8 +22,13 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read_feed_stream(spark, folder, file_glob=name)
 
 
+# bump when a streaming query's shape changes: a checkpoint only resumes the
+# query that wrote it
+QUERY_VERSION = 2
+
+
 def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    base = derived_path(spark, data_dir, [FEED_TABLE], "feed", job)
+    base = derived_path(spark, data_dir, [FEED_TABLE], "feed", f"{job}_v{QUERY_VERSION}")
     return f"{base}/out", f"{base}/checkpoint"
 
 
