@@ -37,8 +37,12 @@ def derived_path(spark: SparkSession, data_dir: str, names: list[str], *parts: s
     return output_dir(spark, input_key(spark, data_dir, names), *parts)
 
 
+# bump when the split rules change, so a stored split is never reused stale
+SPLIT_VERSION = 1
+
+
 def split_path(spark: SparkSession, data_dir: str, seed: int) -> str:
-    return derived_path(spark, data_dir, ["interactions"], "splits", f"seed_{seed}")
+    return derived_path(spark, data_dir, ["interactions"], "splits", f"v{SPLIT_VERSION}_seed_{seed}")
 
 
 def write_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

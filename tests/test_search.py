@@ -66,3 +66,20 @@ def test_euclidean_forest_finds_near_points(spark, scratch):
     assert (edges["src"] != edges["dst"]).all()
     sums = edges.groupby("src")["weight"].sum()
     assert ((sums - 3.9068905956085187).abs() < 1e-6).all()
+
+
+def test_serving_lists_are_full_and_forest_sizes_compare(spark, sf0001):
+    from shelfrec.plans import search
+
+    k = 50
+    recs = search.recommend_all_readers(spark, sf0001, k=k).toPandas()
+    users = spark.read.parquet(os.path.join(sf0001, "user_factors.parquet")).count()
+    books = spark.read.parquet(os.path.join(sf0001, "book_factors.parquet")).count()
+    sizes = recs.groupby("user_id").size()
+    assert len(sizes) == users and (sizes == min(k, books)).all()
+    assert (recs.groupby("user_id")["book_id"].nunique() == sizes).all()
+    assert recs.groupby("user_id")["pos"].apply(lambda p: sorted(p) == list(range(1, len(p) + 1))).all()
+    rows = {r["n_trees"]: r for r in search.ann_vs_exact(spark, sf0001).collect()}
+    assert set(rows) == {1, 4, 16, 32}
+    assert rows[32]["recall"] >= 0.8 and rows[32]["recall"] >= rows[1]["recall"]
+    assert all(0 <= r["scanned_share"] <= 1 for r in rows.values())
