@@ -1,7 +1,7 @@
 """Typed access to the input tables of a data folder.
 
 Each table is one Parquet dataset ``<data_dir>/<name>.parquet``. The schemas
-below are the contract the jobs rely on; reading with them keeps column types
+below are what the jobs rely on; reading with them keeps column types
 stable even if a writer changes its physical types.
 """
 
