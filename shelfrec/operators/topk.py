@@ -24,10 +24,13 @@ from pyspark.sql import types as T
 
 from shelfrec.session import ship_package
 
-QUERY_BLOCK_ROWS = 4096
+# Every item row is copied once per query block, so query blocks are large;
+# scoring inside a block goes chunk by chunk with at most SCORE_CELLS scores
+# (8 bytes each) alive at a time.
+QUERY_BLOCK_ROWS = 32768
 MIN_QUERY_BLOCK_ROWS = 128
 ITEM_BLOCK_ROWS = 262144
-SCORE_CHUNK = 256
+SCORE_CELLS = 16_000_000
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -93,8 +96,9 @@ def _block_scorer(k: int):
         q = _matrix(queries["features"])
         x = _matrix(items["features"])
         q_out, i_out, s_out, p_out = [], [], [], []
-        for lo in range(0, len(qid), SCORE_CHUNK):
-            scores = fixed_order_scores(q[lo:lo + SCORE_CHUNK], x)
+        chunk = max(1, min(len(qid), SCORE_CELLS // max(1, len(iid))))
+        for lo in range(0, len(qid), chunk):
+            scores = fixed_order_scores(q[lo:lo + chunk], x)
             for r, cols in enumerate(top_k_rows(scores, iid, k)):
                 q_out.append(np.full(len(cols), qid[lo + r], dtype=np.int64))
                 i_out.append(iid[cols])
