@@ -160,6 +160,29 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reader_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, genre, n_rated, share: each reader's starred rows (1-5) per
+    dominant book genre ('unknown' for books without a genre row) and their
+    share of the reader's starred rows.
+
+    Rows are collapsed per (reader, book) before the genre join, and the
+    per-reader total is a window over at most one row per genre.
+    """
+    inter = load(spark, data_dir, "interactions").where(
+        F.col("user_id").isNotNull() & F.col("book_id").isNotNull() & F.col("rating").between(1, 5)
+    )
+    per_pair = inter.groupBy("user_id", "book_id").agg(F.count(F.lit(1)).alias("r"))
+    genres = metadata.dominant_genres(load(spark, data_dir, "book_genres")).withColumnRenamed("book_id", "external_id")
+    lookup = metadata.book_id_lookup(load(spark, data_dir, "book_id_map"))
+    book_genre = lookup.join(genres, "external_id").select("book_id", "genre")
+    labelled = per_pair.join(book_genre, "book_id", "left").withColumn(
+        "genre", F.coalesce(F.col("genre"), F.lit("unknown"))
+    )
+    per_genre = labelled.groupBy("user_id", "genre").agg(F.sum("r").alias("n_rated"))
+    total = F.sum("n_rated").over(Window.partitionBy("user_id"))
+    return per_genre.select("user_id", "genre", "n_rated", (F.col("n_rated") / total).alias("share"))
+
+
 def approx_distinct_readers_per_book(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """book_id, n_readers_approx from a HyperLogLog++ sketch per book."""
     inter = load(spark, data_dir, "interactions").where(F.col("book_id").isNotNull())
@@ -300,3 +323,11 @@ FROM interactions i LEFT JOIN book_genre g ON g.book_id = i.book_id
 WHERE i.book_id IS NOT NULL AND i.rating BETWEEN 1 AND 5
 GROUP BY 1
 """
+
+READER_GENRE_AFFINITY_SQL = GENRE_SUMMARY_SQL[: GENRE_SUMMARY_SQL.index("SELECT COALESCE(g.genre")] + """
+SELECT i.user_id, COALESCE(g.genre, 'unknown') AS genre, COUNT(*) AS n_rated,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY i.user_id) AS share
+FROM interactions i LEFT JOIN book_genre g ON g.book_id = i.book_id
+WHERE i.user_id IS NOT NULL AND i.book_id IS NOT NULL AND i.rating BETWEEN 1 AND 5
+GROUP BY 1, 2
+"""
