@@ -83,8 +83,7 @@ def _bitmap(spark: SparkSession, shingles: DataFrame) -> object:
     Spark sets the bits of each byte; only filled bytes reach the driver, and there
     are at most as many as the bitmap has.
     """
-    position = F.pmod(F.col("shingle").cast("decimal(20,0)") + F.expr("if(shingle < 0, 18446744073709551616BD, 0BD)"),
-                      F.lit(BITMAP_BITS)).cast("int")
+    position = F.pmod("shingle", F.lit(BITMAP_BITS)).cast("int")
     filled = shingles.select(position.alias("bit")).distinct().groupBy((F.col("bit") / 8).cast("int").alias("at")).agg(
         F.bit_or(F.expr("shiftright(128, bit % 8)")).alias("value")
     )
