@@ -170,8 +170,7 @@ def write_warc(records: DataFrame, path: str, order: str, min_revisit_bytes: int
 
     Of records with equal payloads of at least ``min_revisit_bytes``, the one with
     the smallest value in column ``order`` keeps the payload as a response; ties go
-    to the smallest record id. The others become revisits that refer to it. Only
-    digests are grouped and joined, never payloads of a common page.
+    to the smallest record id. The others become revisits that refer to it.
     """
     long_enough = F.col("payload_bytes") >= min_revisit_bytes
     firsts = records.where(long_enough).groupBy("payload_digest").agg(
@@ -198,5 +197,5 @@ def write_warc(records: DataFrame, path: str, order: str, min_revisit_bytes: int
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
     # the separator between rows ends each record
-    contents = marked.select(F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block))
+    contents = marked.select(F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block).alias("content"))
     write_files(contents, path, separator=RECORD_END, one_per_row=False, compression="gzip")
