@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrec.operators.splitting import split_ratings
 from shelfrec.session import dataset_name, output_dir
-from shelfrec.sources.sinks import path_exists, write_parquet
+from shelfrec.sources.sinks import latest_version, publish_table
 from shelfrec.sources.tables import read_table, table_path
 
 
@@ -16,10 +16,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def input_key(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+def input_key(spark: SparkSession, data_dir: str, names: list[str], contents: bool = True) -> str:
     """A key for derived tables: the folder name plus a digest of the inputs'
     location, size and modification time, so a changed input never reuses a
-    stale derived table."""
+    stale derived table. Without ``contents`` only the location counts, as for
+    streams that must go on where they stopped when their input has grown."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.md5()
@@ -27,6 +28,9 @@ def input_key(spark: SparkSession, data_dir: str, names: list[str]) -> str:
         path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
         fs = path.getFileSystem(conf)
         qualified = fs.makeQualified(path)
+        if not contents:
+            digest.update(qualified.toString().encode())
+            continue
         summary = fs.getContentSummary(qualified)
         status = fs.getFileStatus(qualified)
         digest.update(f"{qualified.toString()}|{summary.getLength()}|{status.getModificationTime()}".encode())
@@ -48,7 +52,7 @@ def split_path(spark: SparkSession, data_dir: str, seed: int) -> str:
 def write_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Compute the train / val / test split and write it partitioned by split."""
     split = split_ratings(load(spark, data_dir, "interactions"), seed)
-    return write_parquet(split, split_path(spark, data_dir, seed), partition_by=["split"]).select(
+    return publish_table(split, split_path(spark, data_dir, seed), partition_by=["split"]).select(
         "user_id", "book_id", "rating", "split"
     )
 
@@ -59,8 +63,8 @@ def saved_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     Every model, evaluation and report reads the same persisted split, so all
     of them see identical cohorts and lineage stays short.
     """
-    path = split_path(spark, data_dir, seed)
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    path = latest_version(spark, split_path(spark, data_dir, seed))
+    if path:
         return spark.read.parquet(path).select("user_id", "book_id", "rating", "split")
     return write_split(spark, data_dir, seed)
 

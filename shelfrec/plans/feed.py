@@ -6,29 +6,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrec.plans.common import derived_path, load
+from shelfrec.functions.dates import utc_date
+from shelfrec.plans.common import input_key, load
+from shelfrec.session import output_dir
 from shelfrec.sources.tables import table_path
 from shelfrec.streaming import feed, jobs
 
 FEED_TABLE = "shelf_events"
-AS_OF = "2026-02-15 00:00:00"
+AS_OF = "2026-02-15 00:00:00+00:00"
 LATE_SECONDS = 3600
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed table's files as a stream, in file order."""
+    """The feed table's files as a stream, whether it is one file or a folder of parts."""
     path = table_path(data_dir, FEED_TABLE)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(location).isDirectory():
+        return feed.read_feed_stream(spark, path)
     folder, name = path.rsplit("/", 1)
     return feed.read_feed_stream(spark, folder, file_glob=name)
 
 
 # bump when a streaming query's shape changes: a checkpoint only resumes the
 # query that wrote it
-QUERY_VERSION = 2
+QUERY_VERSION = 3
 
 
 def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    base = derived_path(spark, data_dir, [FEED_TABLE], "feed", f"{job}_v{QUERY_VERSION}")
+    # keyed by the feed's location alone: new data continues the stream
+    key = input_key(spark, data_dir, [FEED_TABLE], contents=False)
+    base = output_dir(spark, key, "feed", f"{job}_v{QUERY_VERSION}")
     return f"{base}/out", f"{base}/checkpoint"
 
 
@@ -65,7 +73,7 @@ def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = LA
     delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (
         events.withColumn("delay", delay)
-        .groupBy(F.to_date("event_time").alias("event_date"))
+        .groupBy(utc_date(F.col("event_time")).alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             F.count(F.when(F.col("delay") > late_seconds, 1)).alias("n_late"),
@@ -114,7 +122,7 @@ FROM w WHERE action <> 'remove'
 
 
 CURRENT_SHELVES_SQL = _shelf_sql("")
-SHELVES_AS_OF_SQL = _shelf_sql(f"WHERE received_at <= TIMESTAMPTZ '{AS_OF}+00'")
+SHELVES_AS_OF_SQL = _shelf_sql(f"WHERE received_at <= TIMESTAMPTZ '{AS_OF}'")
 
 LATENESS_BY_DAY_SQL = f"""
 WITH {_FIRST_DELIVERIES}

@@ -7,7 +7,10 @@ sees is exactly what was committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(
@@ -33,6 +36,25 @@ def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     return write_parquet(df, path, mode="errorifexists", partition_by=partition_by)
 
 
+def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return it.
+
+    Every version has its own folder, so frames that read an earlier one stay
+    valid, and a stopped write leaves the last complete version in place. Old
+    versions stay until the owner of the folder clears them.
+    """
+    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return write_new_parquet(df, version, partition_by)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version at ``path``, if there is one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return max((str(status.getPath().getParent()) for status in found or []), default=None)
+
+
 def path_exists(spark, path: str) -> bool:
     """Whether ``path`` exists on the file system that Spark uses for it."""
     jvm = spark.sparkContext._jvm

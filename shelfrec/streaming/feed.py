@@ -30,13 +30,13 @@ def normalise(events: DataFrame) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_bytes_per_trigger: int = 200 << 30) -> DataFrame:
     """The feed folder as a stream with the fixed event schema.
 
-    Files are taken in order, at most ``max_files_per_trigger`` per batch;
-    ``file_glob`` narrows the folder to the feed's files.
+    A batch takes waiting files up to ``max_bytes_per_trigger``; ``file_glob``
+    narrows the folder to the feed's files.
     """
-    reader = spark.readStream.schema(SHELF_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SHELF_EVENTS).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(feed_dir)

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shelfrec.functions.dates import utc_date, utc_midnight
 from shelfrec.operators.topk import rank_within
 from shelfrec.sources.sinks import path_exists
+from shelfrec.sources.tables import SHELF_EVENTS
 from shelfrec.streaming.feed import (
     EVENT_COLUMNS,
     STATE_VALUES,
@@ -23,7 +26,9 @@ from shelfrec.streaming.feed import (
 )
 
 LATENESS = "8 days"
-STATE_BUCKETS = 64
+EVENTS_TABLE = T.StructType([*SHELF_EVENTS.fields, T.StructField("batch_id", T.LongType())])
+STATE_TABLE = T.StructType([f for f in SHELF_EVENTS.fields if f.name in ("user_id", "book_id", *STATE_VALUES)])
+TOP_TABLE = "event_date date, rank int, book_id long, n_adds long, batch_id long"
 
 
 def _run(query) -> None:
@@ -50,7 +55,8 @@ def ingest_events(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(normalise(batch))
         if path_exists(spark, table):
-            seen = spark.read.parquet(table).where(F.col("batch_id") < batch_id).select("event_id")
+            # the schema is given, as a stopped first batch leaves no files to take it from
+            seen = spark.read.schema(EVENTS_TABLE).parquet(table).where(F.col("batch_id") < batch_id).select("event_id")
             keys = fresh.select("event_id")
             # look up only this batch's ids in the history
             seen = seen.join(keys, "event_id", "left_semi")
@@ -67,42 +73,40 @@ def ingest_events(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame
 def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
     table = f"{out_dir}/events"
     if not path_exists(spark, table):
-        from shelfrec.sources.tables import SHELF_EVENTS
-
         return spark.createDataFrame([], SHELF_EVENTS)
-    return spark.read.parquet(table).select(*EVENT_COLUMNS)
+    return spark.read.schema(EVENTS_TABLE).parquet(table).select(*EVENT_COLUMNS)
 
 
 # -- shelf state ----------------------------------------------------------------
 
 
-def upsert_shelf_state(stream: DataFrame, state_dir: str, checkpoint: str,
-                       buckets: int = STATE_BUCKETS) -> DataFrame:
+def _state_versions(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids whose version of the state is complete, in order."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/after-batch-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(s.getPath().getParent().getName().rsplit("-", 1)[1]) for s in fs.globStatus(pattern) or [])
+
+
+def upsert_shelf_state(stream: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
     """Merge each batch into a state table keyed by (user_id, book_id).
 
     The table keeps the winning event per pair, including 'remove' winners as
     tombstones, so an older event arriving later can never restore a removed
-    book. It is partitioned by a hash bucket of the reader; a batch rewrites
-    only the buckets it touches (dynamic partition overwrite). The merge is
-    last-writer-wins, so replaying a batch changes nothing.
+    book. Each batch merges into the version that the batch before completed and
+    writes a new one, so a stop at any moment leaves a whole table, and a replayed
+    batch gives the same version again. Older versions stay for readers that are
+    still open, until the owner of the folder clears them.
     """
     spark = stream.sparkSession
     table = f"{state_dir}/state"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = winning_events(first_deliveries(normalise(batch))).withColumn(
-            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-        )
-        if path_exists(spark, table):
-            touched = incoming.select("bucket").distinct()
-            current = spark.read.parquet(table).join(touched, "bucket", "left_semi").drop("bucket")
-            merged = winning_events(current.unionByName(incoming.drop("bucket")))
-            merged = merged.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
-            # cut the plan off the files about to be replaced
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = incoming
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+        merged = winning_events(first_deliveries(normalise(batch)))
+        earlier = [version for version in _state_versions(spark, table) if version < batch_id]
+        if earlier:
+            current = spark.read.schema(STATE_TABLE).parquet(f"{table}/after-batch-{earlier[-1]}")
+            merged = winning_events(current.unionByName(merged))
+        merged.write.mode("overwrite").parquet(f"{table}/after-batch-{batch_id}")
 
     query = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -112,9 +116,11 @@ def upsert_shelf_state(stream: DataFrame, state_dir: str, checkpoint: str,
 
 
 def read_shelf_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    table = f"{state_dir}/state"
-    state = spark.read.parquet(table).select("user_id", "book_id", *STATE_VALUES)
-    return shelf_rows(state)
+    """Shelves of the newest complete version of the state."""
+    versions = _state_versions(spark, f"{state_dir}/state")
+    if not versions:
+        return shelf_rows(spark.createDataFrame([], STATE_TABLE))
+    return shelf_rows(spark.read.schema(STATE_TABLE).parquet(f"{state_dir}/state/after-batch-{versions[-1]}"))
 
 
 # -- windowed activity ------------------------------------------------------------
@@ -180,7 +186,7 @@ def _daily_add_counts(events: DataFrame) -> DataFrame:
 def _top_books(counts: DataFrame, n: int) -> DataFrame:
     ranked = rank_within(counts, "window_start", "n_adds", "book_id", n, "rank")
     return ranked.select(
-        F.to_date("window_start").alias("event_date"), F.col("rank").cast("int"), "book_id", "n_adds"
+        utc_date(F.col("window_start")).alias("event_date"), F.col("rank").cast("int"), "book_id", "n_adds"
     )
 
 
@@ -213,19 +219,18 @@ def daily_top_books(events: DataFrame, events_table: DataFrame, out_dir: str, ch
     emitted = None
     floor = epoch
     if path_exists(spark, sink):
-        emitted = spark.read.parquet(sink).select("event_date", "rank", "book_id", "n_adds")
-        floor = F.coalesce(emitted.select(F.max("event_date")).scalar().cast("timestamp"), epoch)
+        emitted = spark.read.schema(TOP_TABLE).parquet(sink).select("event_date", "rank", "book_id", "n_adds")
+        floor = F.coalesce(utc_midnight(emitted.select(F.max("event_date")).scalar()), epoch)
     tail = _daily_add_counts(events_table.where(F.col("event_time") >= floor + F.expr("interval 1 day")))
     tail = _top_books(tail.where(F.col("window_start") > floor), n)
     return tail if emitted is None else emitted.unionByName(tail)
 
 
-def read_events_stream(spark: SparkSession, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The deduplicated events table written by ``ingest_events``, as a stream."""
-    from shelfrec.sources.tables import SHELF_EVENTS
+def read_events_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The deduplicated events table written by ``ingest_events``, as a stream.
 
-    return (
-        spark.readStream.schema(SHELF_EVENTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{out_dir}/events")
-    )
+    A run takes all waiting files as one batch. The files of an ingested batch are
+    cut by event_id and each spans its whole period, so taking them one by one
+    would move the watermark to the end and drop the rest as late.
+    """
+    return spark.readStream.schema(SHELF_EVENTS).parquet(f"{out_dir}/events")

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrec.plans import feed as feed_jobs
 from shelfrec.streaming import feed, jobs
 from tests.compare import assert_same_rows
 
@@ -74,3 +75,52 @@ def test_windowed_jobs_equal_batch_counts(spark, feed_parts, scratch):
 def _publish_once(spark, folder, i):
     if not os.path.exists(os.path.join(folder, "feed", f"part-{i}.parquet")):
         _publish(spark, folder, i)
+
+
+def test_a_feed_in_many_parts_equals_the_batch_results(spark, sf0001, tmp_path):
+    """The feed as a folder of part files, an ingested table of several files per
+    batch, and a second run after the feed has grown."""
+    events = spark.read.parquet(os.path.join(sf0001, "shelf_events.parquet"))
+    table = str(tmp_path / "data" / "shelf_events.parquet")
+    middle = events.select(F.percentile_approx("received_at", 0.5)).first()[0]
+    for late in (False, True):
+        part = events.where((F.col("received_at") > F.lit(middle)) == late)
+        part.repartition(4).write.mode("append").parquet(table)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            results = {job: job(spark, str(tmp_path / "data")) for job in (
+                feed_jobs.shelf_events_stream_ingest, feed_jobs.hourly_shelf_activity_stream,
+                feed_jobs.daily_top_books_stream, feed_jobs.shelf_state_upsert)}
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    distinct = feed.first_deliveries(feed.normalise(events))
+    assert len(results[feed_jobs.shelf_events_stream_ingest].inputFiles()) >= 8
+    expected = {
+        feed_jobs.shelf_events_stream_ingest: distinct,
+        feed_jobs.hourly_shelf_activity_stream: jobs._hourly_aggregate(distinct),
+        feed_jobs.daily_top_books_stream: jobs._top_books(jobs._daily_add_counts(distinct), 10),
+        feed_jobs.shelf_state_upsert: feed.shelf_rows(feed.winning_events(distinct)),
+    }
+    for job, rows in expected.items():
+        assert_same_rows(results[job].select(*rows.columns), rows.toPandas())
+
+
+def test_ingest_restarts_after_a_first_batch_without_files(spark, feed_parts, scratch):
+    events, folder = feed_parts
+    _publish_once(spark, folder, 0)
+    out = os.path.join(scratch, "events")
+    # what a stop in the middle of the first write leaves behind
+    os.makedirs(os.path.join(out, "events", "batch_id=0", "_temporary"))
+    stream = feed.read_feed_stream(spark, os.path.join(folder, "feed"))
+    assert jobs.ingest_events(stream, out, os.path.join(scratch, "ck")).count() > 0
+
+
+def test_dates_are_utc_in_any_session(spark, sf0001):
+    expected = {row["event_date"] for row in feed_jobs.late_event_report(spark, sf0001).collect()}
+    shelves = feed_jobs.shelf_state_as_of(spark, sf0001).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert {row["event_date"] for row in feed_jobs.late_event_report(spark, sf0001).collect()} == expected
+        assert feed_jobs.shelf_state_as_of(spark, sf0001).count() == shelves
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

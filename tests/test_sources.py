@@ -6,7 +6,9 @@ import json
 import os
 
 from shelfrec.sources import csv_export, tables
-from shelfrec.sources.sinks import path_exists, write_new_parquet, write_parquet
+from shelfrec.functions.parsing import parse_digits_id
+from shelfrec.sources.csv_export import parse_export_lines, reject_export_lines
+from shelfrec.sources.sinks import latest_version, path_exists, publish_table, write_new_parquet, write_parquet
 
 
 def test_csv_files_bind_by_position(spark, scratch):
@@ -47,3 +49,22 @@ def test_sinks_replace_or_refuse(spark, scratch):
     except Exception:
         raised = True
     assert raised
+
+
+def test_a_new_version_leaves_open_readers_alone(spark, scratch):
+    first = publish_table(spark.range(3), f"{scratch}/table")
+    second = publish_table(spark.range(5), f"{scratch}/table")
+    assert first.count() == 3 and second.count() == 5
+    assert spark.read.parquet(latest_version(spark, f"{scratch}/table")).count() == 5
+    assert latest_version(spark, f"{scratch}/absent") is None
+
+
+def test_line_ends_are_not_part_of_numbers(spark):
+    # made-up export lines: one carriage return belongs to the line end, a second to the cell
+    lines = spark.createDataFrame([(1, "f", 2, "1,2,1,4,0\r"), (2, "f", 3, "1,2,1,4,0\r\r")],
+                                  "line_id long, file_name string, line_no long, line string")
+    rows = {row["line_id"]: row["is_reviewed"] for row in parse_export_lines(lines).collect()}
+    assert rows == {1: 0, 2: None}
+    assert [row["line_id"] for row in reject_export_lines(lines).collect()] == [2]
+    ids = spark.createDataFrame([("12",), ("12\n",), ("",)], "id string")
+    assert [row[0] for row in ids.select(parse_digits_id(ids["id"])).collect()] == [12, None, None]
