@@ -83,3 +83,15 @@ def test_serving_lists_are_full_and_forest_sizes_compare(spark, sf0001):
     assert set(rows) == {1, 4, 16, 32}
     assert rows[32]["recall"] >= 0.8 and rows[32]["recall"] >= rows[1]["recall"]
     assert all(0 <= r["scanned_share"] <= 1 for r in rows.values())
+
+
+def test_equal_vectors_spread_over_leaves(spark, scratch):
+    """Thousands of equal vectors, in small trees and in levels that Spark splits."""
+    items = spark.range(4000).selectExpr("id", "array(float(1), float(2)) AS features")
+    for name, rows_in_task in (("one-task", rpf.LOCAL_NODE_ROWS), ("levels", 500)):
+        before, rpf.LOCAL_NODE_ROWS = rpf.LOCAL_NODE_ROWS, rows_in_task
+        try:
+            forest = rpf.build_forest(items, f"{scratch}/{name}", n_trees=2, metric="l2", leaf_size=64)
+        finally:
+            rpf.LOCAL_NODE_ROWS = before
+        assert forest.leaves.groupBy("tree", "leaf").count().agg({"count": "max"}).first()[0] < 4 * 64
