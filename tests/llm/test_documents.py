@@ -86,7 +86,7 @@ def test_quality_counts_equal_brute_force(spark, rows):
 
 def test_symbols_lie_far_from_normal_text(spark):
     rng = random.Random(2)
-    rows = [(i, " ".join(rng.choice(["the", "of", "and", f"river{rng.randrange(900)}"]) for _ in range(80)), "en", "")
+    rows = [(i, " ".join(rng.choice(["the", f"river{rng.randrange(900)}", f"hill{rng.randrange(900)}"]) for _ in range(80)), "en", "")
             for i in range(20)]
     rows.append((99, " ".join(f"word{i}###" for i in range(60)), "en", ""))
     docs = spark.createDataFrame(rows, SCHEMA)

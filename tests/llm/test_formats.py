@@ -43,7 +43,7 @@ def test_pieces_equal_the_library(spark, texts):
         assert ids == library.encode(text or "")
 
 
-def test_token_files_give_back_every_id(spark, texts, monkeypatch):
+def test_token_files_give_back_every_id(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, start = Tokenizer.from_file(path), 0
     docs = spark.createDataFrame([(7 * i, t, None) for i, t in enumerate(texts)] + [(None, "left out", None)], SCHEMA)
@@ -106,7 +106,8 @@ def test_held_out_languages_are_recognised(spark, sf001):
 
 PAGE = """<html><head><title>No</title><script>if (a < b) "</p>"</script></head><body><header>Site</header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
-<article><p><a href="/x">More of the same in the list</a></p><h1>A &amp; B</h1><p>The mill of the valley is for the miller and it is old.<br>It stands.</p>
+<article><p><a href="/x">More of the same in the list</a></p>
+<h1>A &amp; B</h1><p>The mill of the valley is for the miller and it is old.<br>It stands.</p>
 <p>Short one.<p>Unclosed&nbsp;end<div id="comments"><p>The reader of the page is in the mood to comment.</p></div>
 </article>
 <aside>Sidebar</aside><form><p>Your name</p></form><footer>&copy; Site</footer>"""
