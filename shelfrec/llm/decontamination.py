@@ -98,14 +98,15 @@ def find_items(docs: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
 
     A document contains an item if it has 75 percent or more of the item's
     distinct 5-word shingles; shorter items are one shingle of all their words,
-    which only a document of just these words contains. Case doesn't matter. Returns doc_id, content
-    (a hash of the text, which tells rows of a repeated or null doc_id apart),
-    item_id, n_shared and n_shingles. Null texts and items without words match
+    which only a document of just these words contains. Case doesn't matter.
+    Returns doc_id, content (a hash of the text, which tells rows of a repeated or
+    null doc_id apart), item_id, n_shared and n_shingles. Null texts and items without words match
     nothing; items with a null id are left out; repeated items count once.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
+    items = items.select(F.col("item_id").cast("long").alias("item_id"),
+                         F.lower(F.col("text").cast("string")).alias("text"))
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     wanted = work.keep(items.mapInArrow(
         _item_batches, "item_id long, shingle long, size long, in_sketch boolean"
