@@ -17,6 +17,7 @@ from shelfrec.plans.common import load
 FIELDS = ("user_id", "book_id", "is_read", "rating", "is_reviewed")
 TOP_N = 100
 HOT_N = 10
+NORM_PERCENTS = (1, 25, 50, 75, 99)
 
 
 def interaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +215,59 @@ def approx_top_books(spark: SparkSession, data_dir: str, n: int = TOP_N, tracked
     return ranked.select(F.col("rank").cast("int"), "book_id", "n_ratings_approx")
 
 
+def exact_percentiles(values: DataFrame, key: str, value: str, percents: tuple[int, ...]) -> DataFrame:
+    """key, percent, value: the smallest value that at least that percentage of the key's rows don't exceed.
+
+    A quantile sketch brackets each percentile between two values, and only the rows
+    between them are sorted; those below count as one.
+    """
+    margin, accuracy = 0.002, 10_000
+    shares = [min(max(p / 100 + side, 0.0), 1.0) for p in percents for side in (-margin, margin)]
+    sketch = F.percentile_approx(value, F.array(*map(F.lit, shares)), accuracy)
+    sketches = values.groupBy(key).agg(F.count(F.lit(1)).alias("n"), sketch.alias("q"))
+    brackets = sketches.select(key, F.inline(F.array(*[
+        F.struct(F.lit(p).alias("percent"), F.expr(f"(n * {int(p)} + 99) div 100").alias("needed"),
+                 F.col("q")[2 * i].alias("low"), F.col("q")[2 * i + 1].alias("high"))
+        for i, p in enumerate(percents)
+    ])))
+    near = values.join(brackets, key).where(F.col(value) <= F.col("high"))
+    counts = near.groupBy(key, "percent", "needed", F.greatest(value, "low").alias(value)).count()
+    so_far = F.sum("count").over(Window.partitionBy(key, "percent").orderBy(value))
+    reached = counts.withColumn("so_far", so_far).where("so_far >= needed")
+    return reached.groupBy(key, "percent").agg(F.min(value).alias(value))
+
+
+def factor_norm_profile(spark: SparkSession, data_dir: str, rank: int = 10) -> DataFrame:
+    """One row for reader factors and one for book factors: side, row counts and the spread of their norms.
+
+    Rows without exactly ``rank`` finite elements are invalid and have no norm.
+    """
+    sides = {"user": "user_factors", "book": "book_factors"}
+    doubles = F.transform("features", lambda x: x.cast("double"))
+    finite = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    norm = F.sqrt(F.aggregate(doubles, F.lit(0.0), lambda total, x: total + x * x))
+    users, books = (
+        load(spark, data_dir, table).select(
+            F.lit(side).alias("side"), F.when((F.size("features") == rank) & finite, norm).alias("norm"))
+        for side, table in sides.items()
+    )
+    norms = users.unionByName(books)
+    totals = norms.groupBy("side").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("norm").isNull(), 1)).alias("n_invalid"),
+        F.count(F.when(F.col("norm") == 0, 1)).alias("n_zero"), F.min("norm").alias("min_norm"),
+        F.max("norm").alias("max_norm"), F.avg("norm").alias("mean_norm"),
+    )
+    percentiles = exact_percentiles(norms.where("norm IS NOT NULL"), "side", "norm", NORM_PERCENTS)
+    wide = percentiles.groupBy("side").agg(*[
+        F.max(F.when(F.col("percent") == p, F.col("norm"))).alias(f"p{p:02d}") for p in NORM_PERCENTS
+    ])
+    both = spark.createDataFrame([(side,) for side in sides], "side string")
+    return both.join(totals, "side", "left").join(wide, "side", "left").select(
+        "side", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_invalid", "n_zero")],
+        "min_norm", *[f"p{p:02d}" for p in NORM_PERCENTS], "max_norm", "mean_norm",
+    )
+
+
 # Reference SQL (DuckDB, input tables as views) stating what the jobs return.
 
 RATING_HISTOGRAM_SQL = """
@@ -331,3 +385,32 @@ FROM interactions i LEFT JOIN book_genre g ON g.book_id = i.book_id
 WHERE i.user_id IS NOT NULL AND i.book_id IS NOT NULL AND i.rating BETWEEN 1 AND 5
 GROUP BY 1, 2
 """
+
+FACTOR_NORMS_SQL = """
+WITH factors AS (
+  SELECT 'user' AS side, features FROM user_factors UNION ALL SELECT 'book', features FROM book_factors
+),
+norms AS (
+  SELECT side, CASE WHEN len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
+                    THEN sqrt(list_sum(list_transform(features, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) END AS norm
+  FROM factors
+),
+placed AS (
+  SELECT side, norm, row_number() OVER (PARTITION BY side ORDER BY norm) AS pos, COUNT(*) OVER (PARTITION BY side) AS n
+  FROM norms WHERE norm IS NOT NULL
+),
+totals AS (
+  SELECT side, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE norm IS NULL) AS n_invalid,
+         COUNT(*) FILTER (WHERE norm = 0) AS n_zero
+  FROM norms GROUP BY side
+),
+spread AS (
+  SELECT side, MIN(norm) AS min_norm, """ + ", ".join(
+    f"MIN(norm) FILTER (WHERE 100 * pos >= {p} * n) AS p{p:02d}" for p in NORM_PERCENTS
+) + """, MAX(norm) AS max_norm, avg(norm) AS mean_norm
+  FROM placed GROUP BY side
+)
+SELECT s.side, COALESCE(n_rows, 0) AS n_rows, COALESCE(n_invalid, 0) AS n_invalid, COALESCE(n_zero, 0) AS n_zero,
+       spread.* EXCLUDE (side)
+FROM (VALUES ('user'), ('book')) s(side) LEFT JOIN totals USING (side) LEFT JOIN spread USING (side)
+"""

@@ -24,7 +24,7 @@ def test_inner_product_not_cosine(spark, scratch):
     items = _factors(spark, [(1, [1.0, 0.0]), (2, [3.0, 3.0])])
     forest = rpf.build_forest(items, os.path.join(scratch, "idx"), 1, 42, "dot", depth=0)
     query = _factors(spark, [(100, [1.0, 0.0])])
-    best = rpf.best_candidates(rpf.candidates(query, forest, 1), 1).first()
+    best = rpf.search(query, forest, 1, 1).first()
     assert best["id"] == 2
 
 
@@ -32,7 +32,7 @@ def test_depth_zero_is_exact(spark, scratch):
     items = _random_factors(spark, 300, 6, 1)
     queries = _random_factors(spark, 25, 6, 2)
     forest = rpf.build_forest(items, os.path.join(scratch, "idx"), 1, 42, "dot", depth=0)
-    got = rpf.best_candidates(rpf.candidates(queries, forest, 50), 50).select("qid", "pos", "id").collect()
+    got = rpf.search(queries, forest, 50, 50).select("qid", "pos", "id").collect()
     exact = topk.exact_top_k(queries, items, 50).select("qid", "pos", "iid").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, exact))
 
@@ -49,7 +49,7 @@ def test_recall_rises_with_trees_and_same_seed_same_forest(spark, scratch):
     exact = topk.exact_top_k(queries, items, 10).select(F.col("qid"), F.col("iid").alias("id"))
 
     def recall(trees):
-        found = rpf.best_candidates(rpf.candidates(queries, forest, 20, trees), 10).select("qid", "id")
+        found = rpf.search(queries, forest, 20, 10, trees).select("qid", "id")
         return found.join(exact, ["qid", "id"]).count() / exact.count()
 
     r1, r16 = recall(1), recall(16)

@@ -227,3 +227,16 @@ def test_exact_n_sample_is_exact_and_stable(spark):
     expected = sorted(range(5000), key=lambda i: (unit("layout", i, 66), i))[:1234]
     assert len(a) == 1234 and {r["id"] for r in a} == set(expected) == {r["id"] for r in b}
     assert sampling.take_smallest_by_hash(df, 10**6, 66).count() == 5000
+
+
+def test_factor_norms_skip_broken_rows_and_report_empty_tables(spark, scratch):
+    from shelfrec.plans import reports
+
+    broken = [None, [1.0] * 9, [float("nan")] * 10, [None] * 10, [float("inf")] * 10]
+    features = [[float(norm)] + [0.0] * 9 for norm in (4, 1, 3, 2)] + broken
+    schema = "id long, features array<float>"
+    spark.createDataFrame(list(enumerate(features)), schema).write.parquet(f"{scratch}/user_factors.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/book_factors.parquet")
+    rows = {row["side"]: tuple(row)[1:] for row in reports.factor_norm_profile(spark, scratch).collect()}
+    assert rows["user"] == (9, 5, 0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 4.0, 2.5)
+    assert rows["book"] == (0, 0, 0, *[None] * 8)
