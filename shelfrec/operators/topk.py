@@ -95,10 +95,16 @@ def _block_scorer(k: int):
         iid = items["iid"].to_numpy(dtype=np.int64)
         q = _matrix(queries["features"])
         x = _matrix(items["features"])
+        places = pd.Index(iid)
         q_out, i_out, s_out, p_out = [], [], [], []
         chunk = max(1, min(len(qid), SCORE_CELLS // max(1, len(iid))))
         for lo in range(0, len(qid), chunk):
             scores = fixed_order_scores(q[lo:lo + chunk], x)
+            if "excluded" in queries:
+                for row, ids in zip(scores, queries["excluded"].iloc[lo:lo + chunk]):
+                    if ids is not None:
+                        at = places.get_indexer(ids)
+                        row[at[at >= 0]] = np.nan
             for r, cols in enumerate(top_k_rows(scores, iid, k)):
                 q_out.append(np.full(len(cols), qid[lo + r], dtype=np.int64))
                 i_out.append(iid[cols])
@@ -130,12 +136,14 @@ def rank_within(df: DataFrame, group_col: str, score_col: str, id_col: str, k: i
 def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
                 query_block_rows: int = QUERY_BLOCK_ROWS,
                 item_block_rows: int = ITEM_BLOCK_ROWS,
-                n_queries: int | None = None, n_items: int | None = None) -> DataFrame:
+                n_queries: int | None = None, n_items: int | None = None,
+                excluded: DataFrame | None = None) -> DataFrame:
     """Each query's k highest-scoring items by inner product.
 
     ``queries`` and ``items`` are factor tables ``(id, features)`` with unique
     ids. Output: qid, pos (1..min(k, items)), iid, score (double); ties go to
-    the smaller item id. A query without items gives no rows.
+    the smaller item id. A query without items gives no rows. Pairs in
+    ``excluded`` (qid, iid; repeats allowed) are left out of the lists.
     """
     ship_package(queries.sparkSession)
     if n_queries is None:
@@ -162,6 +170,11 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
         F.pmod(F.xxhash64("id"), F.lit(q_blocks)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1))).alias("ib"),
     ).withColumn("ib", F.col("ib").cast("int"))
+    if excluded is not None:
+        # one array per query and item block, so long lists are split as the items are
+        block = F.pmod(F.xxhash64(F.col("iid").cast(items.schema["id"].dataType)), F.lit(i_blocks)).cast("int")
+        q = q.join(excluded.groupBy("qid", block.alias("ib")).agg(F.collect_set("iid").alias("excluded")),
+                   ["qid", "ib"], "left")
     x = items.select(
         F.col("id").alias("iid"),
         "features",
