@@ -177,7 +177,8 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
                    ["qid", "ib"], "left")
     x = items.select(
         F.col("id").alias("iid"),
-        "features",
+        # a column of its own, as both sides may come from one table
+        F.col("features").alias("features"),
         F.pmod(F.xxhash64("id"), F.lit(i_blocks)).cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
     ).withColumn("qb", F.col("qb").cast("int"))
