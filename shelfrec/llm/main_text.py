@@ -4,15 +4,21 @@ The first pass decides each block by the share of its text in links, its length
 and the share of common words: running text is good, link lists are bad, and
 what is too short or unusual stays open. In the second pass, an open block takes
 the label of the nearest decided blocks before and after it. Elements that can't
-hold article text, such as menus, forms and scripts, never become blocks.
+hold article text, such as menus and scripts, never become blocks.
+
+Forms and elements whose class, id or role names another part of a page, such as
+a sidebar, are left out too, unless they hold the article: layouts often name
+their parts in an element around everything.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +30,7 @@ from shelfrec.sources.tables import read_table
 
 # Elements whose content is never article text.
 LEFT_OUT = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
 # Elements that end the text block before them.
@@ -45,9 +51,54 @@ MIN_COMMON_SHARE = 0.1
 COMMON = frozenset(WORD_LIST)
 
 
+ARTICLES = ("article", "main")
+REPLIES = frozenset("comment comments disqus replies respond".split())
+# How many times the unmarked text a part without title must have to hold the article.
+TIMES_OTHERS, TIMES_REPLIES = 4, 20
+# Start tags that end an open element, with the elements that shield it.
+LISTS, TABLE_PARTS = ("ol", "ul", "menu"), ("caption", "tbody", "td", "tfoot", "th", "thead", "tr")
+ENDED_BY = {
+    "li": (("li",), LISTS), "dd": (("dd", "dt"), ("dl",)), "dt": (("dd", "dt"), ("dl",)),
+    "td": (("td", "th", "caption"), ()), "th": (("td", "th", "caption"), ()), "tr": (("tr", "caption"), ()),
+    "tbody": (TABLE_PARTS, ()), "thead": (TABLE_PARTS, ()), "tfoot": (TABLE_PARTS, ()),
+}
+CELLS = ("caption", "table", "td", "th")
+
+
+@dataclass(eq=False)
+class Part:
+    """What a mark in class, id or role sets apart: one element, or neighbours of the same mark.
+
+    The page itself is the part that has no outer one.
+    """
+
+    outer: Part | None
+    replies: bool = False
+    articles: int = 0
+    titled: bool = False
+    has_article: bool = False
+    # whether article elements inside are only comments or teasers
+    has_cards: bool = False
+    in_text: bool = False
+    size: int = 0
+    own: list[int] = field(default_factory=lambda: [0, 0])
+    inner: dict[str, Part] = field(default_factory=dict)
+
+    def times(self) -> int:
+        """How many times the text outside all marks this part must have to hold the article."""
+        if self.titled or self.articles == 1:
+            return 1
+        return TIMES_REPLIES if self.replies else TIMES_OTHERS
+
+    def order(self) -> tuple[bool, float]:
+        """Parts that are more likely to hold the article come first."""
+        return self.times() == TIMES_REPLIES, -self.size / self.times()
+
+
 @dataclass
 class Block:
-    in_article: bool
+    part: Part
+    article: Part | None
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -55,40 +106,108 @@ class Block:
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
+    @property
+    def in_article(self) -> bool:
+        return self.article is not None and not self.article.has_cards
+
+
+@dataclass
+class Element:
+    """An open element: its part, the part that its outermost article began in, and whether it is left out."""
+
+    tag: str
+    part: Part
+    article: Part | None
+    left_out: bool
+    labels: bool = False
+
 
 class BlockParser(HTMLParser):
-    """Collects the text blocks of a page, however badly its elements are nested."""
+    """Collects the text blocks of a page, however badly its elements are nested.
+
+    Elements without an end tag end where HTML ends them: a paragraph at the next
+    block, an item at the next item, and all of them with their parent.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks = [Block(False)]
-        self.articles = self.links = self.depth = 0
-        self.left_out = ""
+        self.page = Part(None)
+        self.marked = [self.page]
+        self.open = [Element("", self.page, None, False)]
+        self.places: dict[str, list[int]] = {}
+        self.blocks = [Block(self.page, None)]
+        self.links = 0
 
     def _end_block(self) -> None:
+        now = self.open[-1]
         if self.blocks[-1].parts:
-            self.blocks.append(Block(self.articles > 0))
+            self.blocks.append(Block(now.part, now.article))
         else:
-            self.blocks[-1].in_article = self.articles > 0
+            self.blocks[-1].part, self.blocks[-1].article = now.part, now.article
+
+    def _place(self, tags: tuple[str, ...]) -> int:
+        """Where the innermost open element of these tags stands; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def _close(self, place: int) -> None:
+        """End the element at a place and all inside it."""
+        changed = False
+        while len(self.open) > place:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            changed |= element.labels
+        if changed:
+            self._end_block()
+
+    def _end_before(self, tag: str) -> None:
+        """End the elements that a start tag ends."""
+        if tag in ENDED_BY:
+            ended, shields = ENDED_BY[tag]
+            shield = self._place(("table",) if tag in TABLE_PARTS else (*shields, *CELLS))
+            # the outermost of several, as a row ends with its section
+            places = [self.places[t][-1] for t in ended if self.places.get(t) and self.places[t][-1] > shield]
+            if places:
+                self._close(min(places))
+        if (tag in BLOCKS or tag in ("aside", "dialog", "footer", "form", "menu", "nav")) and (place := self._place(("p",))) > self._place(CELLS):
+            self._close(place)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.left_out:
-            self.depth += tag == self.left_out
+        self._end_before(tag)
+        now = self.open[-1]
+        if tag in VOID:
+            if not now.left_out:
+                if tag == "br":
+                    self.blocks[-1].parts.append(" ")
+                elif tag in BLOCKS:
+                    self._end_block()
             return
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        marked = tag != "body" and not OTHER_PARTS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
-        if tag in LEFT_OUT or marked or (tag == "header" and not self.articles):
-            if tag not in VOID:
-                self._end_block()
-                self.left_out, self.depth = tag, 1
+        element = Element(tag, now.part, now.article, now.left_out)
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(element)
+        if now.left_out:
             return
-        if tag in ("article", "main"):
-            self.articles += 1
+        if tag in LEFT_OUT or (tag == "header" and not now.article):
+            element.left_out = element.labels = True
+            self._end_block()
+            return
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        words = OTHER_PARTS.intersection(re.split(r"[^a-z]+", names.lower()))
+        if tag == "form" or (words and tag not in ("html", "body")):
+            mark = next((name for name in names.lower().split() if words.intersection(re.split(r"[^a-z]+", name))), "")
+            if mark not in now.part.inner:
+                now.part.inner[mark] = Part(now.part, not REPLIES.isdisjoint(words))
+                self.marked.append(now.part.inner[mark])
+            element.part = now.part.inner[mark]
+            element.part.articles += tag in ARTICLES
+            element.labels = True
+        if tag in ARTICLES:
+            element.article = now.article or element.part
+            element.part.has_article = True
+        if tag in ("h1", "main"):
+            element.part.titled = True
         if tag == "a":
             self.links = 1
-        if tag == "br":
-            self.blocks[-1].parts.append(" ")
-        elif tag in BLOCKS:
+        if tag in BLOCKS or element.labels:
             self._end_block()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,25 +217,64 @@ class BlockParser(HTMLParser):
                 self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.left_out:
-            self.depth -= tag == self.left_out
-            if not self.depth:
-                self.left_out = ""
+        left_out = self.open[-1].left_out
+        place = self._place((tag,))
+        if tag in ("table", *TABLE_PARTS):
+            inside = place >= self._place(("table",))
+        else:
+            inside = place > self._place(CELLS)
+        if place and inside:
+            self._close(place)
+        if left_out:
             return
-        if tag in ("article", "main") and self.articles:
-            self.articles -= 1
         if tag == "a":
             self.links = 0
         if tag in BLOCKS:
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out:
+        if not self.open[-1].left_out:
             self.blocks[-1].parts.append(data)
             if self.links:
                 self.blocks[-1].link_chars += len(data.strip())
 
 
+def find_article(marked: list[Part], blocks: list[tuple[Block, str]]) -> None:
+    """Set in_text of the page and of the marked parts that hold its article.
+
+    A part holds the article if it has more text than there is outside all marks.
+    Parts without the page's title, such as long lists of related pages, need
+    several times as much, and readers' comments many times.
+    """
+    page = marked[0]
+    for part in reversed(marked[1:]):
+        part.outer.titled |= part.titled
+        part.outer.has_article |= part.has_article and part.times() == 1
+    for part in marked[1:]:
+        part.has_cards = part.outer.has_cards or part.times() > 1
+    for block, text in blocks:
+        if block.link_chars <= MAX_LINK_SHARE * len(text):
+            block.part.own[block.in_article] += len(text) - block.link_chars
+    for part in reversed(marked):
+        part.size += sum(part.own)
+        if part.outer:
+            part.outer.size += part.size
+    page.in_text = True
+    outside, inside = page.own
+    numbers = count()
+    waiting = [(part.order(), next(numbers), part) for part in page.inner.values()]
+    heapq.heapify(waiting)
+    while waiting:
+        part = heapq.heappop(waiting)[-1]
+        # beside an article element, text outside of any doesn't count
+        rest = inside if part.titled and part.has_article else outside + inside
+        if part.size > part.times() * rest:
+            part.in_text = True
+            outside, inside = outside + part.own[0], inside + part.own[1]
+            for inner in part.inner.values():
+                heapq.heappush(waiting, (inner.order(), next(numbers), inner))
+
+
 def decide(text: str, link_chars: int) -> bool | None:
     """Whether a block is good by itself; None if that stays open."""
     if link_chars > MAX_LINK_SHARE * len(text):
@@ -151,6 +309,8 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     blocks = [(block, text) for block in parser.blocks if (text := block.text)]
+    find_article(parser.marked, blocks)
+    blocks = [(block, text) for block, text in blocks if block.part.in_text]
     if any(block.in_article for block, _ in blocks):
         blocks = [(block, text) for block, text in blocks if block.in_article]
     good = inherit([decide(text, block.link_chars) for block, text in blocks])

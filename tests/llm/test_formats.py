@@ -121,6 +121,32 @@ def test_main_text_is_the_article():
     assert main_text.inherit([False, None, None, True, None]) == [False, False, True, True, True]
 
 
+def test_marks_around_the_article_are_ignored():
+    text = main_text.main_text(PAGE)
+    for tag in ('div class="layout has-sidebar"', "form", 'div class="comments-open"', 'section id="social"'):
+        wrapped = PAGE.replace("<header>", f"<{tag}><header>", 1) + f"</{tag.split()[0]}>"
+        assert main_text.main_text(wrapped) == text, tag
+    assert main_text.main_text(PAGE.replace("<article>", '<article class="post social">')) == text
+    assert main_text.main_text(PAGE.replace("<html>", '<html class="cookie-consent">')) == text
+    line = "<p>The mill of the valley is for the miller and it is old.</p>"
+    plain = line[3:-4]
+    sidebar = f'<div class="sidebar">{line}</div>'
+    assert main_text.main_text(f'<div class="has-sidebar">{line * 3}{sidebar}</div>') == "\n\n".join([plain] * 3)
+    comments = f'<div id="comments">{line * 9}</div>'
+    assert main_text.main_text(f'<div class="has-sidebar">{line}</div>{comments}') == plain
+    widgets = f'<div class="x-widget">{line}</div>' * 3
+    assert main_text.main_text(widgets) == "\n\n".join([plain] * 3)
+
+
+def test_unclosed_elements_end_where_html_ends_them():
+    line = "The mill of the valley is for the miller and it is old."
+    notice = '<p class="notice">Text'
+    for page in (f"{notice}<p>{line}", f"{notice}<div>{line}</div>", f"<div>{notice}</div>{line}",
+                 f'<ul><li class="share">Text<li>{line}</ul>', f'<ul><li class="share">Text</ul>{line}',
+                 f'<table><tr><td class="ad">Text<td>{line}</table>'):
+        assert main_text.main_text(page) == line, page
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (None, "v", "<p>x")],
                                   "page_id long, url string, html string")
