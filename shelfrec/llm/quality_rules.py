@@ -12,6 +12,8 @@ Only built-in DataFrame functions run here.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,13 @@ CHARACTER_CLASSES = {
 MIN_CHARS_JUDGED = 100
 MIN_WORDS_JUDGED = 50
 MAX_CHARACTER_DISTANCE = 0.19
-MAX_WORD_DISTANCE = 0.35
+# The limit for words, as a share of the distance at which a text without any common
+# word lies. Short texts stray far from their language by chance, long ones don't.
+MAX_WORDLESS_SHARE = 0.98
+LONG_TEXT_SHARE = 0.5
+CHANCE_SHARE = 6.0
+# With fewer common words to expect, a normal text may have none by chance.
+MIN_COMMON_EXPECTED = 8
 
 
 def _longs(values: Column) -> Column:
@@ -158,6 +166,21 @@ def _nearest(shares: Column, references: list[list[float]]) -> Column:
     return F.coalesce(F.array_min(distances), F.lit(0.0)) if references else F.lit(0.0)
 
 
+def wordless_distance(rest: float) -> float:
+    """Distance of a text without common words to a reference with this share of other words."""
+    own = 1 - math.log2(1 + rest)
+    other = rest * (1 + math.log2(rest / (1 + rest))) if rest else 0.0
+    return math.sqrt(max(own + other + 1 - rest, 0.0) / 2)
+
+
+def _odd_words(n_words: Column, distance: Column, references: list[list[float]]) -> Column:
+    """Whether a text's words lie too far from every reference for its length."""
+    rest = max((reference[-1] for reference in references), default=1.0)
+    share = F.least(F.lit(MAX_WORDLESS_SHARE), LONG_TEXT_SHARE + CHANCE_SHARE / F.sqrt(F.greatest(n_words, F.lit(1))))
+    judged = (n_words >= MIN_WORDS_JUDGED) & (n_words * (1 - rest) >= MIN_COMMON_EXPECTED)
+    return judged & (distance > wordless_distance(rest) * share)
+
+
 def judge(measured: DataFrame, name: str, references: dict[str, dict[str, list[float]]]) -> DataFrame:
     """Add base_failed, character_distance, word_distance and kept to the struct ``name``."""
     counts = F.col(name)
@@ -173,7 +196,7 @@ def judge(measured: DataFrame, name: str, references: dict[str, dict[str, list[f
         100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
     )
     odd = (counts["word_chars"] >= MIN_CHARS_JUDGED) & (F.col("_characters") > MAX_CHARACTER_DISTANCE)
-    odd |= (counts["n_words"] >= MIN_WORDS_JUDGED) & (F.col("_words") > MAX_WORD_DISTANCE)
+    odd |= _odd_words(counts["n_words"], F.col("_words"), [r["words"] for r in references.values()])
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return step.select(*carried, F.struct(
         *[counts[field].alias(field) for field in fields],

@@ -104,6 +104,22 @@ SECRETS = [
 
 
 def test_secrets_equal_the_regular_expressions(spark):
+def test_well_punctuated_random_words_are_rejected(spark):
+    rng = random.Random(6)
+
+    def sentences(count: int, common: float) -> str:
+        words = [rng.choice("the of and to in is that for it with".split()) if rng.random() < common
+                 else "".join(rng.choices("abcdefghiklmnoprstuvw", k=rng.randrange(3, 9))) for _ in range(count)]
+        return " ".join(" ".join(words[i : i + 9]).capitalize() + "." for i in range(0, count, 9))
+
+    sizes = [60, 200, 2000]
+    rows = [(i, sentences(sizes[i % 3], 0.25), "en", "") for i in range(60)]
+    # random words made up for the test; a long text isn't normal for a few common words
+    rows += [(100 + i, sentences(size, 0), "en", "") for i, size in enumerate(sizes)] + [(200, sentences(2000, 0.03), "en", "")]
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, SCHEMA), Workspace(spark, "test"))
+    assert {r.doc_id for r in kept.collect()} == set(range(60))
+
+
     docs = spark.createDataFrame([(i, t, None, "clash") for i, t in enumerate(SECRETS + SECRETS)], SCHEMA)
     ledger = f"{Workspace(spark, 'test').path}/ledger"
     assign = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)")
