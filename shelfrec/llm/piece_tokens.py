@@ -7,7 +7,7 @@ agenda. Symbols outside the vocabulary fall back to their bytes.
 
 No piece holds the space mark behind another character, so merges never cross the
 start of a word and each distinct word is encoded once. Every new word is checked
-against the sentencepiece library, whose ids stand where the two differ.
+against the sentencepiece library; a difference is an error.
 """
 
 from __future__ import annotations
@@ -93,7 +93,9 @@ class PieceVocabulary:
         expected = self.library.encode(["\n" + word.replace(SPACE, " ") for word in words], num_threads=1)
         for word, ids in zip(words, expected, strict=True):
             merged = self.merge(word)
-            yield np.array(merged if merged == ids[lead:] else ids[lead:], dtype=np.int32).tobytes()
+            if merged != ids[lead:]:
+                raise ValueError(f"merging gives other ids than the library for {word[:100]!r}")
+            yield np.array(merged, dtype=np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; an empty text has none."""

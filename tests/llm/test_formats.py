@@ -36,13 +36,21 @@ def test_pieces_equal_the_library(spark, texts):
         assert row.ids == expected and row.decoded == library.decode(expected)
     with open(path, "rb") as file:
         vocabulary = piece_tokens.PieceVocabulary(file.read())
-    # the agenda itself, without the library's answer to fall back on
+    # the agenda itself, without the check
     for text in texts:
         marked = "▁" + text.replace(" ", "▁") if text else ""
         ids = [i for word in vocabulary.words.findall(marked) for i in vocabulary.merge(word)]
         assert ids == library.encode(text or "")
 
 
+def test_wrong_pieces_are_an_error():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        vocabulary = piece_tokens.PieceVocabulary(file.read())
+    vocabulary.merge = lambda word: [0]
+    with pytest.raises(ValueError):
+        vocabulary.encode(["some words"])
+
+
 def test_token_files_give_back_every_id(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, start = Tokenizer.from_file(path), 0
