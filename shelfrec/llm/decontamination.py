@@ -11,6 +11,9 @@ one sketch size doesn't have to serve both short and long items.
 A fixed-size bitmap of all sketch hashes goes to every task, so only documents
 with a sketch hash leave the scan. Candidates are then verified by the exact
 share of the item's shingles that the document contains.
+
+Items of fewer words than a shingle are looked up by document shingles of their
+own width, made in the same scan and only for widths that some item has.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrec.llm.common import Workspace, fresh_name
-from shelfrec.llm.shingles import mix, shingle_sets
+from shelfrec.llm.shingles import mix, shingle_sets, word_hashes
 from shelfrec.session import ship_package
 from shelfrec.sources.tables import read_table
 
@@ -44,35 +47,40 @@ def sketch_size(set_size: int) -> int:
 
 
 def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per item and shingle: item_id, shingle, size, in_sketch."""
+    """One row per item and shingle: item_id, shingle, size, width, in_sketch."""
     for batch in batches:
-        for item, shingles in zip(batch["item_id"], shingle_sets(batch["text"], SHINGLE_WORDS), strict=True):
+        widths = np.minimum(np.diff(word_hashes(batch["text"])[1]), SHINGLE_WORDS)
+        sets = shingle_sets(batch["text"], SHINGLE_WORDS)
+        for item, width, shingles in zip(batch["item_id"], widths, sets, strict=True):
             size = len(shingles)
             smallest = np.zeros(size, dtype=bool)
             smallest[np.argsort(mix(shingles))[: sketch_size(size)]] = True
             yield pa.record_batch(
                 [pa.array([item.as_py()] * size, pa.int64()), pa.array(shingles.view(np.int64)),
-                 pa.array(np.full(size, size)), pa.array(smallest)],
-                ["item_id", "shingle", "size", "in_sketch"],
+                 pa.array(np.full(size, size)), pa.array(np.full(size, width)), pa.array(smallest)],
+                ["item_id", "shingle", "size", "width", "in_sketch"],
             )
 
 
-def _document_batches(bitmap: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (doc_id, content, shingle) of shingles whose bit is in the broadcast bitmap."""
+def _document_batches(
+    bitmap: object, widths: list[int]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (doc_id, content, shingle) of shingles of these widths whose bit is in the broadcast bitmap."""
 
     def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(np.frombuffer(bitmap.value, dtype=np.uint8)).view(bool)
         for batch in batches:
             for begin in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(begin, SLICE_ROWS)
-                found = [s[bits[s % np.uint64(BITMAP_BITS)]] for s in shingle_sets(part["text"], SHINGLE_WORDS)]
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64())
-                if len(rows):
-                    yield pa.record_batch(
-                        [part["doc_id"].take(rows), part["content"].take(rows),
-                         pa.array(np.concatenate(found).view(np.int64))],
-                        ["doc_id", "content", "shingle"],
-                    )
+                for width in widths:
+                    found = [s[bits[s % np.uint64(BITMAP_BITS)]] for s in shingle_sets(part["text"], width)]
+                    rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64())
+                    if len(rows):
+                        yield pa.record_batch(
+                            [part["doc_id"].take(rows), part["content"].take(rows),
+                             pa.array(np.concatenate(found).view(np.int64))],
+                            ["doc_id", "content", "shingle"],
+                        )
 
     return matching
 
@@ -97,8 +105,8 @@ def find_items(docs: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
     """Documents of ``docs`` (doc_id, text) that contain items of ``items`` (item_id, text).
 
     A document contains an item if it has 75 percent or more of the item's
-    distinct 5-word shingles; shorter items are one shingle of all their words,
-    which only a document of just these words contains. Case doesn't matter.
+    distinct 5-word shingles; shorter items are one shingle of all their words.
+    Case doesn't matter.
     Returns doc_id, content (a hash of the text, which tells rows of a repeated or
     null doc_id apart), item_id, n_shared and n_shingles. Null texts and items without words match
     nothing; items with a null id are left out; repeated items count once.
@@ -109,22 +117,23 @@ def find_items(docs: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
                          F.lower(F.col("text").cast("string")).alias("text"))
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     wanted = work.keep(items.mapInArrow(
-        _item_batches, "item_id long, shingle long, size long, in_sketch boolean"
+        _item_batches, "item_id long, shingle long, size long, width long, in_sketch boolean"
     ).distinct(), "item-shingles")
     sketches = wanted.where("in_sketch")
+    widths = [row.width for row in wanted.select("width").distinct().collect()]
 
     text = F.col("text").cast("string")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("content"),
                        F.lower(text).alias("text"))
     rows = "doc_id long, content long, shingle long"
-    hits = docs.mapInArrow(_document_batches(_bitmap(spark, sketches)), rows)
+    hits = docs.mapInArrow(_document_batches(_bitmap(spark, sketches), widths), rows)
     candidates = work.keep(
         hits.join(sketches, "shingle").select("doc_id", "content", "item_id").distinct(), "candidates"
     )
 
     key = candidates.select(F.col("doc_id").alias("candidate"), F.col("content").alias("its_content")).distinct()
     same = docs["doc_id"].eqNullSafe(key["candidate"]) & (docs["content"] == key["its_content"])
-    shingles = docs.join(key, same, "left_semi").mapInArrow(_document_batches(_bitmap(spark, wanted)), rows)
+    shingles = docs.join(key, same, "left_semi").mapInArrow(_document_batches(_bitmap(spark, wanted), widths), rows)
     shared = shingles.distinct().join(wanted, "shingle").groupBy("doc_id", "content", "item_id", "size").agg(
         F.count("*").alias("n_shared")
     )

@@ -37,9 +37,9 @@ def rows() -> list[tuple]:
     return [*found, found[12], found[12]]
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
+def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
     words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
 def test_near_duplicate_groups_equal_brute_force(spark, rows):
@@ -155,7 +155,7 @@ def test_redaction_leaves_no_secret(spark):
 
 def test_items_inside_documents_equal_brute_force(spark):
     rng = random.Random(5)
-    items = [(i, made_up_text(rng, size)) for i, size in enumerate([3, 5, 8, 20, 33, 60])]
+    items = [(i, made_up_text(rng, size)) for i, size in enumerate([3, 5, 8, 20, 33, 60, 4, 2])]
     rows = [(0, None, None, ""), (1, "", None, ""), (None, items[4][1], None, "")]
     for i, (_, text) in enumerate(items * 3):
         words = text.upper().split(" ")
@@ -165,7 +165,7 @@ def test_items_inside_documents_equal_brute_force(spark):
     expected = set()
     for doc_id, text, *_ in rows:
         for item, wanted in items:
-            shared = len(shingles(text) & shingles(wanted))
+            shared = len(shingles(text, min(5, len(wanted.split()))) & shingles(wanted))
             if 100 * shared >= 75 * len(shingles(wanted)):
                 expected.add((doc_id, item, shared))
     docs = spark.createDataFrame(rows + rows[:4], SCHEMA)
