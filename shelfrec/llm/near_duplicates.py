@@ -253,15 +253,35 @@ def near_duplicate_groups(docs: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
+def _with_row_ids(docs: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Add the column ``name``, which tells different texts of one doc_id apart.
+
+    It is the doc_id itself, except for all but one text of a doc_id that has several.
+    """
+    doc_id, content = F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))
+    first, key = fresh_name(docs, "first_content"), fresh_name(docs, "repeated_id")
+    repeated = work.keep(
+        docs.select(doc_id.alias(key), content.alias("content")).groupBy(key)
+        .agg(F.min("content").alias(first), F.max("content").alias("last")).where(f"`{first}` <> last").drop("last"),
+        "repeated-ids",
+    )
+    other = content != F.col(first)
+    return docs.join(repeated, doc_id == F.col(key), "left").withColumn(
+        name, F.when(other, F.xxhash64(doc_id, content)).otherwise(doc_id)
+    ).drop(first, key)
+
+
 def keep_one_per_group(docs: DataFrame, work: Workspace) -> DataFrame:
     """The documents that stand for their group, one row for each, all columns kept.
 
-    Rows without a doc_id all stay, as nothing tells them apart.
+    Different texts of one doc_id are documents of their own. Rows without a doc_id
+    all stay, as nothing tells them apart.
     """
-    groups = work.keep(near_duplicate_groups(docs, work), "groups")
-    key = fresh_name(docs, "kept_id")
-    kept = groups.where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias(key))
-    named = docs.join(kept, docs["doc_id"] == kept[key], "left_semi").dropDuplicates(["doc_id"])
+    row = fresh_name(docs, "row_id")
+    named = _with_row_ids(docs.where(F.col("doc_id").isNotNull()), work, row)
+    groups = work.keep(near_duplicate_groups(named.select(F.col(row).alias("doc_id"), "text"), work), "groups")
+    kept = groups.where("kept").select(F.col("doc_id").alias(row))
+    named = named.join(kept, row, "left_semi").dropDuplicates([row]).select(*[f"`{c}`" for c in docs.columns])
     return named.unionByName(docs.where(docs["doc_id"].isNull()))
 
 

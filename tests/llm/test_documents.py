@@ -63,6 +63,15 @@ def test_near_duplicate_groups_equal_brute_force(spark, rows):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(component.values()))
 
 
+def test_different_texts_of_one_id_all_stay(spark):
+    rng = random.Random(4)
+    first, second, third = (made_up_text(rng, 60) for _ in range(3))
+    texts = [(1, first), (1, second), (1, second), (2, third), (2, first), (3, second + " end"), (4, None), (4, "")]
+    docs = spark.createDataFrame([(i, text, "en", "") for i, text in texts], SCHEMA)
+    kept = near_duplicates.keep_one_per_group(docs, Workspace(spark, "test")).collect()
+    assert sorted((r.text or "").removesuffix(" end") for r in kept) == sorted(["", "", first, second, third])
+
+
 def test_sketches_of_any_size_have_no_empty_bin():
     import numpy as np
 
@@ -95,15 +104,6 @@ def test_symbols_lie_far_from_normal_text(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(20))
 
 
-# made-up credentials
-SECRETS = [
-    'api_key = "abcdefgh12345" and API-KEY: nothing', "password: short", "token=token=abcdefghij",
-    "secret = token : longvalue12345", "AKIAABCDEFGHIJKL AKIASHORT", "é🙂 " + "0123456789abcdef" * 2 + " f" * 40,
-    "passwd='x/y+z=1234567' " * 50, None, "", "ab" * 40 + "AKIA" * 9,
-]
-
-
-def test_secrets_equal_the_regular_expressions(spark):
 def test_well_punctuated_random_words_are_rejected(spark):
     rng = random.Random(6)
 
@@ -120,6 +120,15 @@ def test_well_punctuated_random_words_are_rejected(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+# made-up credentials
+SECRETS = [
+    'api_key = "abcdefgh12345" and API-KEY: nothing', "password: short", "token=token=abcdefghij",
+    "secret = token : longvalue12345", "AKIAABCDEFGHIJKL AKIASHORT", "é🙂 " + "0123456789abcdef" * 2 + " f" * 40,
+    "passwd='x/y+z=1234567' " * 50, None, "", "ab" * 40 + "AKIA" * 9,
+]
+
+
+def test_secrets_equal_the_regular_expressions(spark):
     docs = spark.createDataFrame([(i, t, None, "clash") for i, t in enumerate(SECRETS + SECRETS)], SCHEMA)
     ledger = f"{Workspace(spark, 'test').path}/ledger"
     assign = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)")
