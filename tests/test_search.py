@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelfrec.operators import forest as rpf
-from shelfrec.operators import topk
+from shelfrec.operators import index_search, neighbours, topk
 
 
 def _factors(spark, rows):
@@ -24,7 +24,7 @@ def test_inner_product_not_cosine(spark, scratch):
     items = _factors(spark, [(1, [1.0, 0.0]), (2, [3.0, 3.0])])
     forest = rpf.build_forest(items, os.path.join(scratch, "idx"), 1, 42, "dot", depth=0)
     query = _factors(spark, [(100, [1.0, 0.0])])
-    best = rpf.search(query, forest, 1, 1).first()
+    best = index_search.search(query, forest, 1, 1).first()
     assert best["id"] == 2
 
 
@@ -32,7 +32,7 @@ def test_depth_zero_is_exact(spark, scratch):
     items = _random_factors(spark, 300, 6, 1)
     queries = _random_factors(spark, 25, 6, 2)
     forest = rpf.build_forest(items, os.path.join(scratch, "idx"), 1, 42, "dot", depth=0)
-    got = rpf.search(queries, forest, 50, 50).select("qid", "pos", "id").collect()
+    got = index_search.search(queries, forest, 50, 50).select("qid", "pos", "id").collect()
     exact = topk.exact_top_k(queries, items, 50).select("qid", "pos", "iid").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, exact))
 
@@ -43,13 +43,13 @@ def test_recall_rises_with_trees_and_same_seed_same_forest(spark, scratch):
     forest = rpf.build_forest(items, os.path.join(scratch, "a"), 16, 7, "dot", leaf_size=16)
     again = rpf.build_forest(items, os.path.join(scratch, "b"), 16, 7, "dot", leaf_size=16)
     def leaves(f):
-        return sorted(map(tuple, f.leaves.select("tree", "leaf", "id").collect()))
+        return sorted(map(tuple, f.nodes(1).select("tree", "node", "id").collect()))
 
     assert leaves(forest) == leaves(again)
     exact = topk.exact_top_k(queries, items, 10).select(F.col("qid"), F.col("iid").alias("id"))
 
     def recall(trees):
-        found = rpf.search(queries, forest, 20, 10, trees).select("qid", "id")
+        found = index_search.search(queries, forest, 20, 10, trees).select("qid", "id")
         return found.join(exact, ["qid", "id"]).count() / exact.count()
 
     r1, r16 = recall(1), recall(16)
@@ -57,11 +57,9 @@ def test_recall_rises_with_trees_and_same_seed_same_forest(spark, scratch):
 
 
 def test_euclidean_forest_finds_near_points(spark, scratch):
-    from shelfrec.operators import neighbours
-
     points = _random_factors(spark, 800, 5, 5)
     forest = rpf.build_forest(points, os.path.join(scratch, "e"), 16, 42, "euclidean")
-    edges = neighbours.weight_edges(neighbours.knn_edges(points, forest, 15), 15).toPandas()
+    edges = neighbours.weight_edges(neighbours.knn_edges(forest, 15), 15).toPandas()
     assert (edges.groupby("src").size() == 15).all()
     assert (edges["src"] != edges["dst"]).all()
     sums = edges.groupby("src")["weight"].sum()
@@ -85,13 +83,60 @@ def test_serving_lists_are_full_and_forest_sizes_compare(spark, sf0001):
     assert all(0 <= r["scanned_share"] <= 1 for r in rows.values())
 
 
-def test_equal_vectors_spread_over_leaves(spark, scratch):
-    """Thousands of equal vectors, in small trees and in levels that Spark splits."""
+def test_equal_vectors_spread_over_leaves(spark, scratch, monkeypatch):
+    """Thousands of equal vectors, with splits fitted on all of them and on a sample."""
     items = spark.range(4000).selectExpr("id", "array(float(1), float(2)) AS features")
-    for name, rows_in_task in (("one-task", rpf.LOCAL_NODE_ROWS), ("levels", 500)):
-        before, rpf.LOCAL_NODE_ROWS = rpf.LOCAL_NODE_ROWS, rows_in_task
-        try:
-            forest = rpf.build_forest(items, f"{scratch}/{name}", n_trees=2, metric="l2", leaf_size=64)
-        finally:
-            rpf.LOCAL_NODE_ROWS = before
-        assert forest.leaves.groupBy("tree", "leaf").count().agg({"count": "max"}).first()[0] < 4 * 64
+    for name, sampled in (("all", rpf.SAMPLE_ROWS), ("sample", 500)):
+        monkeypatch.setattr(rpf, "SAMPLE_ROWS", sampled)
+        forest = rpf.build_forest(items, f"{scratch}/{name}", n_trees=2, metric="euclidean", leaf_size=64)
+        assert forest.nodes(1).groupBy("tree", "node").count().agg({"count": "max"}).first()[0] < 4 * 64
+
+
+def _recall(found, exact):
+    return found.select("qid", "id").join(exact, ["qid", "id"]).count() / exact.count()
+
+
+def test_recall_holds_when_splits_are_fitted_on_a_sample(spark, scratch, monkeypatch):
+    items, queries = _random_factors(spark, 4000, 8, 3), _random_factors(spark, 60, 8, 4)
+    exact = topk.exact_top_k(queries, items, 10).select("qid", F.col("iid").alias("id"))
+    recalls = []
+    for name, sampled in (("all", rpf.SAMPLE_ROWS), ("sample", 800)):
+        monkeypatch.setattr(rpf, "SAMPLE_ROWS", sampled)
+        forest = rpf.build_forest(items, f"{scratch}/{name}", 16, 7, "dot", leaf_size=16)
+        recalls.append(_recall(index_search.search(queries, forest, 80, 10), exact))
+    assert min(recalls) >= 0.9 and abs(recalls[0] - recalls[1]) < 0.05
+
+
+def test_codes_rule_out_no_best_item(spark, scratch, monkeypatch):
+    """Lists equal exact search over all items, also when items meet a query in several tasks."""
+    items, queries = _random_factors(spark, 3000, 7, 8), _random_factors(spark, 40, 7, 9)
+    forest = rpf.build_forest(items, f"{scratch}/whole", 3, 1, "dot")
+    exact = sorted(map(tuple, topk.exact_top_k(queries, items, 25).select("qid", "pos", "iid", "score").collect()))
+    for rows_in_task in (index_search.ITEM_BLOCK_ROWS, 1000):
+        monkeypatch.setattr(index_search, "ITEM_BLOCK_ROWS", rows_in_task)
+        found = index_search.search(queries, forest, 3000, 25)
+        assert sorted(map(tuple, found.select("qid", "pos", "id", "score").collect())) == exact
+        assert {row.n_distinct for row in found.collect()} == {3000}
+
+
+def test_added_items_are_found_and_stored_ones_stay(spark, scratch):
+    items, queries = _random_factors(spark, 4000, 8, 3), _random_factors(spark, 60, 8, 4)
+    path = f"{scratch}/grown"
+    forest = rpf.build_forest(items.where("id % 100 != 0"), path, 16, 7, "dot", leaf_size=16)
+    before = {file: os.stat(file).st_mtime_ns for file in forest.items.inputFiles() for file in [file.removeprefix("file://")]}
+    rpf.add_items(forest, items.where("id % 100 = 0"), path)
+    grown = rpf.load_forest(spark, path)
+    assert before == {file: os.stat(file).st_mtime_ns for file in before} and len(grown.items.inputFiles()) > len(before)
+    assert grown.items.select("id").distinct().count() == grown.n_items == 4000
+    exact = topk.exact_top_k(queries, items, 10).select("qid", F.col("iid").alias("id"))
+    found = index_search.search(queries, grown, 80, 10)
+    assert _recall(found, exact) >= 0.9
+    assert _recall(found, exact.where("id % 100 = 0")) >= 0.8
+
+
+def test_every_list_is_full_even_for_odd_queries(spark, scratch):
+    items = _random_factors(spark, 500, 4, 5)
+    forest = rpf.build_forest(items, f"{scratch}/odd", 1, 3, "dot", leaf_size=4)
+    queries = _factors(spark, [(1, [0.0] * 4), (2, [1e6, 0.0, 0.0, 0.0]), (3, [-1e-6] * 4)])
+    sizes = index_search.search(queries, forest, 30, 30).groupBy("qid").count().collect()
+    assert sorted(map(tuple, sizes)) == [(1, 30), (2, 30), (3, 30)]
