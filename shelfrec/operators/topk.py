@@ -3,9 +3,9 @@
 Scoring every query against every item as rows would materialise
 |queries| x |items| rows. Instead both sides are cut into blocks by a hash of
 their id; each (query block, item block) pair meets in one task, where NumPy
-scores the block pair as one matrix product and keeps each query's k best
-items of that block. A second, bounded step merges the per-block lists: each
-query has at most k rows per item block.
+scores items from the longest vector down and stops when no later one can enter
+a query's k best. A second, bounded step merges the per-block lists: each query
+has at most k rows per item block.
 
 Replication is explicit and bounded: every item row is copied once per query
 block and every query row once per item block, and block counts follow from
@@ -24,13 +24,13 @@ from pyspark.sql import types as T
 
 from shelfrec.session import ship_package
 
-# Every item row is copied once per query block, so query blocks are large;
-# scoring inside a block goes chunk by chunk with at most SCORE_CELLS scores
-# (8 bytes each) alive at a time.
+# Every item row is copied once per query block, so query blocks are large; inside
+# a block, QUERIES_AT_ONCE x ITEMS_AT_ONCE scores are alive at a time.
 QUERY_BLOCK_ROWS = 32768
 MIN_QUERY_BLOCK_ROWS = 128
 ITEM_BLOCK_ROWS = 262144
-SCORE_CELLS = 16_000_000
+QUERIES_AT_ONCE = 1024
+ITEMS_AT_ONCE = 8192
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -70,6 +70,14 @@ def fixed_order_scores(queries: np.ndarray, items: np.ndarray, metric: str = "do
     return -out
 
 
+def paired_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of the vectors in equal rows, summed in index order too."""
+    out = left[:, 0] * right[:, 0]
+    for j in range(1, left.shape[1]):
+        out += left[:, j] * right[:, j]
+    return out
+
+
 def top_k_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
     """Per row of ``scores``, the column indices of the k best: score
     descending, ties by smaller id. Rows with NaN scores keep no NaN column."""
@@ -87,6 +95,55 @@ def top_k_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
     return out
 
 
+def best_items(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int,
+               excluded: list[np.ndarray | None] | None = None) -> tuple[list[np.ndarray], list[np.ndarray], int]:
+    """Each query's k best items (column numbers, and scores) and the number of pairs scored.
+
+    Items are scored from the longest vector down, ``ITEMS_AT_ONCE`` at a time. No score
+    exceeds the product of both lengths, so a query is done once that falls below its
+    k-th best score. A fast matrix product finds the items that may enter the list; only
+    these get the score summed in index order, which decides. Ties go to the smaller id,
+    and items with a NaN score are left out. ``excluded`` names items to leave out.
+    """
+    lengths, query_lengths = np.linalg.norm(items, axis=1), np.linalg.norm(queries, axis=1)
+    order = np.argsort(-np.nan_to_num(lengths, nan=np.inf), kind="stable")
+    least = np.full(len(queries), -np.inf)
+    chosen = [np.empty(0, np.int64)] * len(queries)
+    scores = [np.empty(0)] * len(queries)
+    n_scored = 0
+    for begin in range(0, len(items), ITEMS_AT_ONCE):
+        part = order[begin:begin + ITEMS_AT_ONCE]
+        # rounding may add to either side
+        reach = query_lengths * lengths[part[0]] * (1 + 1e-9)
+        open_queries = np.flatnonzero(~(reach < least))
+        if not len(open_queries):
+            break
+        n_scored += len(open_queries) * len(part)
+        about = queries[open_queries] @ items[part].T
+        if excluded is not None:
+            places = pd.Index(ids[part])
+            for row, left_out in zip(about, (excluded[i] for i in open_queries), strict=True):
+                if left_out is not None:
+                    at = places.get_indexer(left_out)
+                    row[at[at >= 0]] = np.nan
+        floor = least[open_queries]
+        if k < len(part):
+            kth = np.partition(np.where(np.isnan(about), -np.inf, about), len(part) - k, axis=1)[:, len(part) - k]
+            floor = np.maximum(floor, kth)
+        margin = np.nan_to_num(reach[open_queries]) * 1e-9
+        rows, columns = np.nonzero(about >= (floor - margin)[:, None])
+        exact = paired_scores(queries[open_queries[rows]], items[part[columns]])
+        bounds = np.searchsorted(rows, np.arange(len(open_queries) + 1))
+        for i, low, high in zip(open_queries, bounds, bounds[1:]):
+            all_items = np.concatenate([chosen[i], part[columns[low:high]]])
+            all_scores = np.concatenate([scores[i], exact[low:high]])
+            best = np.lexsort((ids[all_items], -all_scores))[:k]
+            chosen[i], scores[i] = all_items[best], all_scores[best]
+            if len(best) == k:
+                least[i] = scores[i][-1]
+    return chosen, scores, n_scored
+
+
 def _block_scorer(k: int):
     def score_block(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(items) == 0:
@@ -95,27 +152,19 @@ def _block_scorer(k: int):
         iid = items["iid"].to_numpy(dtype=np.int64)
         q = _matrix(queries["features"])
         x = _matrix(items["features"])
-        places = pd.Index(iid)
-        q_out, i_out, s_out, p_out = [], [], [], []
-        chunk = max(1, min(len(qid), SCORE_CELLS // max(1, len(iid))))
-        for lo in range(0, len(qid), chunk):
-            scores = fixed_order_scores(q[lo:lo + chunk], x)
-            if "excluded" in queries:
-                for row, ids in zip(scores, queries["excluded"].iloc[lo:lo + chunk]):
-                    if ids is not None:
-                        at = places.get_indexer(ids)
-                        row[at[at >= 0]] = np.nan
-            for r, cols in enumerate(top_k_rows(scores, iid, k)):
-                q_out.append(np.full(len(cols), qid[lo + r], dtype=np.int64))
-                i_out.append(iid[cols])
-                s_out.append(scores[r, cols])
-                p_out.append(np.arange(1, len(cols) + 1, dtype=np.int32))
+        i_out, s_out = [], []
+        for lo in range(0, len(qid), QUERIES_AT_ONCE):
+            excluded = queries["excluded"].iloc[lo:lo + QUERIES_AT_ONCE].tolist() if "excluded" in queries else None
+            chosen, scores, _ = best_items(q[lo:lo + QUERIES_AT_ONCE], x, iid, k, excluded)
+            i_out += chosen
+            s_out += scores
+        sizes = [len(scores) for scores in s_out]
         return pd.DataFrame(
             {
-                "qid": np.concatenate(q_out),
-                "iid": np.concatenate(i_out),
+                "qid": np.repeat(qid, sizes),
+                "iid": iid[np.concatenate(i_out)],
                 "score": np.concatenate(s_out),
-                "pos": np.concatenate(p_out),
+                "pos": np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes]),
             }
         )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfrec.operators import forest as rpf
@@ -140,3 +141,24 @@ def test_every_list_is_full_even_for_odd_queries(spark, scratch):
     queries = _factors(spark, [(1, [0.0] * 4), (2, [1e6, 0.0, 0.0, 0.0]), (3, [-1e-6] * 4)])
     sizes = index_search.search(queries, forest, 30, 30).groupBy("qid").count().collect()
     assert sorted(map(tuple, sizes)) == [(1, 30), (2, 30), (3, 30)]
+
+
+def test_items_too_short_to_enter_a_list_are_not_scored(monkeypatch):
+    rng = np.random.default_rng(6)
+    items = rng.standard_normal((4000, 6)) * rng.pareto(2, (4000, 1))
+    items[::7] = items[1::7][: len(items[::7])]
+    items[5] = np.nan
+    queries, ids = rng.standard_normal((50, 6)), rng.permutation(4000)
+    queries[3] = 0
+    left_out = [ids[rng.integers(0, 4000, 40)] if i % 2 else None for i in range(50)]
+    monkeypatch.setattr(topk, "ITEMS_AT_ONCE", 100)
+    for excluded in (None, left_out):
+        scores = topk.fixed_order_scores(queries, items)
+        for row, names in zip(scores, excluded or [None] * 50):
+            if names is not None:
+                row[np.isin(ids, names)] = np.nan
+        expected = topk.top_k_rows(scores, ids, 20)
+        chosen, found, n_scored = topk.best_items(queries, items, ids, 20, excluded)
+        assert all((a == b).all() for a, b in zip(chosen, expected, strict=True))
+        assert all((a == row[b]).all() for a, b, row in zip(found, expected, scores, strict=True))
+        assert n_scored < 0.5 * scores.size
