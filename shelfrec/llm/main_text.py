@@ -2,9 +2,10 @@
 
 The first pass decides each block by the share of its text in links, its length
 and the share of common words: running text is good, link lists are bad, and
-what is too short or unusual stays open. In the second pass, an open block takes
-the label of the nearest decided blocks before and after it. Elements that can't
-hold article text, such as menus and scripts, never become blocks.
+what is too short or unusual stays open. Text that is long enough is running text
+in any language. In the second pass, an open block takes the label of the nearest
+decided blocks before and after it; only where both are bad, it is bad too. Elements that can't hold article
+text, such as menus and scripts, never become blocks.
 
 Forms and elements whose class, id or role names another part of a page, such as
 a sidebar, are left out too, unless they hold the article: layouts often name
@@ -15,10 +16,10 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import count
+from itertools import accumulate, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,8 @@ OTHER_PARTS = frozenset(
 MAX_LINK_SHARE = 0.5
 MIN_WORDS = 10
 MIN_COMMON_SHARE = 0.1
+# running text whatever its words are, also in scripts without spaces
+MIN_CHARS = 80
 COMMON = frozenset(WORD_LIST)
 
 
@@ -280,32 +283,41 @@ def decide(text: str, link_chars: int) -> bool | None:
     if link_chars > MAX_LINK_SHARE * len(text):
         return False
     words = text.lower().split()
-    if len(words) >= MIN_WORDS and sum(word in COMMON for word in words) >= MIN_COMMON_SHARE * len(words):
-        return True
-    return None
-
-
-def inherit(labels: list[bool | None]) -> list[bool]:
-    """Give open blocks the label of the nearest decided one; good if the sides tie or lack."""
-    before: list[tuple[float, bool]] = []
-    distance, label = float("inf"), True
-    for own in labels:
-        distance, label = (0, own) if own is not None else (distance + 1, label)
-        before.append((distance, label))
-    distance, label = float("inf"), True
-    result = []
-    for own, (other_distance, other) in zip(reversed(labels), reversed(before), strict=True):
-        distance, label = (0, own) if own is not None else (distance + 1, label)
-        if distance == other_distance:
-            result.append(label or other)
-        else:
-            result.append(label if distance < other_distance else other)
-    return result[::-1]
+    common = len(words) >= MIN_WORDS and sum(word in COMMON for word in words) >= MIN_COMMON_SHARE * len(words)
+    return True if common or len(text) >= MIN_CHARS else None
+
+
+def inherit(labels: list[bool | None], edge: bool = True) -> list[bool]:
+    """Give open blocks the labels of the nearest decided ones, before and after: good if either is.
+
+    ``edge`` is the label of what lies before the first and after the last block.
+    """
+    def nearest(own_labels: Iterable[bool | None]) -> list[bool]:
+        return list(accumulate(own_labels, lambda last, own: last if own is None else own, initial=edge))[1:]
+
+    return [before or after for before, after in zip(nearest(labels), nearest(labels[::-1])[::-1], strict=True)]
+
+
+def labelled(blocks: list[tuple[Block, str]]) -> list[bool]:
+    """Which blocks are text of the article."""
+    labels = [decide(text, block.link_chars) for block, text in blocks]
+    linked = [False, *(label is False for label in labels), False]
+    # a single linked line within an article tells nothing about the text around it
+    telling = [None if block.in_article and alone else label for (block, _), label, alone in zip(
+        blocks, labels, (now and not before and not after for before, now, after in zip(linked, linked[1:], linked[2:])),
+        strict=True)]
+    # without any running text, open blocks are all the text there is
+    goods = inherit(telling) if True in telling else [True] * len(telling)
+    return [good and label is not False for good, label in zip(goods, labels, strict=True)]
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by an empty line."""
     parser = BlockParser()
+    # comments and tags that never end are text; the parser would look for each one's end
+    for begin, end in (("<!--", "-->"), ("<", ">")):
+        ended = html.rfind(end) + 1
+        html = html[:ended] + html[ended:].replace(begin, begin.replace("<", "&lt;"))
     parser.feed(html)
     parser.close()
     blocks = [(block, text) for block in parser.blocks if (text := block.text)]
@@ -313,7 +325,7 @@ def main_text(html: str) -> str:
     blocks = [(block, text) for block, text in blocks if block.part.in_text]
     if any(block.in_article for block, _ in blocks):
         blocks = [(block, text) for block, text in blocks if block.in_article]
-    good = inherit([decide(text, block.link_chars) for block, text in blocks])
+    good = labelled(blocks)
     return "\n\n".join(text for (_, text), keep in zip(blocks, good, strict=True) if keep)
 
 

@@ -10,9 +10,10 @@ response say. A payload that has been stored before becomes a revisit.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,10 @@ ARC_FIELDS = {
     "2": "url ip date mime status checksum location offset filename length".split(),
 }
 RECORD_END = "\r\n\r\n"
+GZIP_START = b"\x1f\x8b"
+# A member ends with its length, lowest byte first; below 16 MB the last byte is zero,
+# which the writer puts behind each row.
+MEMBER_BYTES, MEMBER_END = (1 << 24) - 1, "\0"
 BATCH_BYTES = 1 << 23
 ARC_SCHEMA = (
     "url string, ip string, date string, mime string, http string, payload binary, payload_bytes long, "
@@ -41,12 +46,10 @@ WARC_SCHEMA = (
 
 def expanded(content: bytes) -> bytes:
     """The content of a file, gzip members expanded."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(parts) if parts else content
+    if not content.startswith(GZIP_START):
+        return content
+    with gzip.open(io.BytesIO(content)) as file:
+        return file.read()
 
 
 def payload_digest(payload: bytes) -> str:
@@ -161,12 +164,21 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path).select("content").mapInArrow(_warc_records, WARC_SCHEMA)
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without MEMBER_END, or several for a very long one."""
+    for batch in batches:
+        for content in batch["content"]:
+            record = memoryview(content.as_buffer())
+            parts = [gzip.compress(record[i : i + MEMBER_BYTES], 6, mtime=0) for i in range(0, len(record), MEMBER_BYTES)]
+            yield pa.record_batch([pa.array([b"".join(parts).removesuffix(MEMBER_END.encode())], pa.binary())], ["content"])
+
+
 def _urn(record_uuid: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), record_uuid, F.lit(">"))
 
 
 def write_warc(records: DataFrame, path: str, order: str, min_revisit_bytes: int = 0) -> None:
-    """Write records as read by ``read_arc`` to gzipped WARC files below ``path``.
+    """Write records as read by ``read_arc`` to WARC files below ``path``, each gzipped by itself.
 
     Of records with equal payloads of at least ``min_revisit_bytes``, the one with
     the smallest value in column ``order`` keeps the payload as a response; ties go
@@ -196,6 +208,7 @@ def write_warc(records: DataFrame, path: str, order: str, min_revisit_bytes: int
         F.concat(F.lit("Content-Type: "), F.when(http, "application/http; msgtype=response").otherwise(F.col("mime"))),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
-    # the separator between rows ends each record
-    contents = marked.select(F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block).alias("content"))
-    write_files(contents, path, separator=RECORD_END, one_per_row=False, compression="gzip")
+    contents = marked.select(
+        F.concat(F.concat_ws("\r\n", *lines), F.lit(RECORD_END), block, F.lit(RECORD_END)).cast("binary").alias("content")
+    )
+    write_files(contents.mapInArrow(_members, "content binary"), path, separator=MEMBER_END, one_per_row=False)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
+import time
+import zlib
 import zlib
 
 import numpy as np
@@ -126,7 +129,30 @@ def test_main_text_is_the_article():
         "A & B\n\nThe mill of the valley is for the miller and it is old. It stands.\n\nShort one.\n\nUnclosed end"
     )
     assert main_text.main_text("") == "" and main_text.main_text("just text") == "just text"
-    assert main_text.inherit([False, None, None, True, None]) == [False, False, True, True, True]
+    assert main_text.inherit([False, None, None, True, None]) == [False, True, True, True, True]
+    assert main_text.inherit([None, False, None, None, False, None]) == [True, False, False, False, False, True]
+
+
+def test_articles_in_any_language_come_out_whole():
+    link, links = "<p><a href=x>Zobacz</a></p>", "<ul><li><a href=x>one</a><li><a href=y>two</a></ul>"
+    for line in ("Rzeka płynie przez starą dolinę obok młyna i lasu, a młynarz mieli zboże dla całej wsi od wielu już lat i nie narzeka.",
+                 "川は古い谷を流れ、水車小屋と森のそばを通る。" * 6):
+        body = f"<h1>Młyn</h1><p>{line}</p><p>Krótko.</p><p>{line}</p>"
+        expected = f"Młyn\n\n{line}\n\nKrótko.\n\n{line}"
+        assert main_text.main_text(links + body + links) == expected
+        assert main_text.main_text(f"<article>{link}{body}</article>") == expected
+    assert main_text.main_text(f"{links}<p>Młyn stoi.</p><p>Krótko.</p>{links}") == "Młyn stoi.\n\nKrótko."
+    short = "<p>One.</p><p>Two.</p><p>Three.</p>"
+    article = f"<article><p>The mill of the valley is for the miller and it is old.</p>{link}{short}</article>"
+    assert main_text.main_text(article).endswith("old.\n\nOne.\n\nTwo.\n\nThree.")
+
+
+def test_unfinished_markup_is_text_and_takes_no_longer():
+    assert main_text.main_text("<p>a <!-- b --> c <!-- d <b e") == "a c <!-- d <b e"
+    begun = time.process_time()
+    for mark in ("<!-- ", "<a ", "<a href='", "</"):
+        assert main_text.main_text(mark * 50_000) == (mark * 50_000).strip()
+    assert time.process_time() - begun < 10
 
 
 def test_marks_around_the_article_are_ignored():
@@ -191,6 +217,29 @@ def test_archives_become_warc(spark):
         list(web_archives.parse_arc(files[0][0][:-9]))
 
 
+def test_archives_take_time_in_proportion_and_have_a_member_for_each_record(spark):
+    records = [b"HTTP/1.0 200 OK\r\n\r\n" + os.urandom(20_000) for _ in range(1500)]
+    content = b"".join(gzip.compress(part, 1) for part in [b"", *records])
+    begun = time.process_time()
+    assert web_archives.expanded(content) == b"".join(records)
+    assert time.process_time() - begun < 5
+    records[3] += b"x" * (1 << 24)
+    work = Workspace(spark, "test").path
+    write_files(spark.createDataFrame([(arc_file(1, [(f"http://a.example/{i}", r) for i, r in enumerate(records[:20])]),)],
+                                      "content binary"), f"{work}/arc")
+    web_archives.write_warc(web_archives.read_arc(spark, f"{work}/arc"), f"{work}/warc", order="url")
+    files = [row.content for row in spark.read.format("binaryFile").load(f"{work}/warc").collect()]
+    members = 0
+    for content in files:
+        while content:
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(content)
+            # only the longest record takes two
+            assert record.startswith(b"WARC/1.1\r\n") == (record[:3] != b"xxx")
+            content, members = member.unused_data, members + 1
+    assert members == 21 and web_archives.read_warc(spark, f"{work}/warc").count() == 20
+
+
 def test_only_the_longest_snapshots_are_rendered(spark):
     # made-up chat turns
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "more"), ("assistant", None)]
