@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrec.functions.genres import GENRES, dominant_genre
 from shelfrec.functions.parsing import parse_digits_id
-
-DENSE_BLOCK_BITS = 14
+from shelfrec.session import ensure_checkpoint_dir
 
 
 def summed_votes(book_genres: DataFrame, genres=GENRES) -> DataFrame:
@@ -61,26 +60,21 @@ def flatten_factors(factors: DataFrame, rank: int = 10) -> DataFrame:
     )
 
 
-def dense_ids(df: DataFrame, id_col: str = "id", block_bits: int = DENSE_BLOCK_BITS) -> DataFrame:
+def dense_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Add ``dense_id`` = 1 + the number of rows with a smaller id (ids unique).
 
-    Ids are cut into fixed ranges of 2^block_bits values. Each range is
-    numbered by its own window task (at most 2^block_bits rows, since ids are
-    unique); the running total of range sizes comes from a table with one row
-    per non-empty range, so nothing ranks the whole table in one task.
+    Rows are sorted in ranges of about equal size, whatever gaps the ids have, and numbered
+    within their range. All that the tasks share is the number of rows in each range. The
+    sorted rows are checkpointed, as Spark may choose other ranges when it sorts again.
     """
-    blk = F.shiftright(F.col(id_col), block_bits)
-    tagged = df.withColumn("_blk", blk)
-    sizes = tagged.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_blk",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    local = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("_blk").orderBy(id_col)))
-    return (
-        local.join(F.broadcast(offsets), "_blk")
-        .withColumn("dense_id", (F.col("_offset") + F.col("_r")).cast("int"))
-        .drop("_blk", "_offset", "_r")
-    )
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(id_col).sortWithinPartitions(id_col).withColumns({
+        "_range": F.spark_partition_id(),
+        # the lower 33 bits count the rows of a task
+        "_place": F.monotonically_increasing_id().bitwiseAND(2**33 - 1),
+    }).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_range").withColumn(
+        "dense_id", (F.col("_offset") + F.col("_place") + 1).cast("int")
+    ).drop("_range", "_place", "_offset")

@@ -36,6 +36,21 @@ def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     return write_parquet(df, path, mode="errorifexists", partition_by=partition_by)
 
 
+def write_bucketed(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a new table at ``path`` in one bucket for each shuffle partition, by ``column``.
+
+    Joins and groups by this column then need no shuffle of the table. Buckets are known to
+    the catalog only, so the frame comes from an entry there, which is dropped again; the
+    files stay.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, column).write.mode("errorifexists").option("path", path).bucketBy(buckets, column).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the new version of the table at ``path`` and return it.
 

@@ -215,9 +215,12 @@ def test_unusable_map_rows_are_dropped(spark):
 def test_dense_ids_follow_id_order(spark):
     df = spark.createDataFrame([(40,), (7,), (19,)], "id long")
     assert dict(metadata.dense_ids(df, "id").select("id", "dense_id").collect()) == {7: 1, 19: 2, 40: 3}
-    wide = spark.range(0, 50000, 7).select(F.col("id"))
-    got = metadata.dense_ids(wide, "id", block_bits=8).orderBy("id").select("dense_id").collect()
-    assert [r[0] for r in got] == list(range(1, len(got) + 1))
+    # dense and sparse, up to the ends of 64 bits, in no order
+    for ids in (F.col("id") * 7, F.col("id") * F.lit(2**50) - F.lit(2**62)):
+        wide = spark.range(0, 8000).select(ids.alias("id"), F.lit("kept").alias("_range_")).repartition(5)
+        got = metadata.dense_ids(wide).orderBy("id").collect()
+        assert [r["dense_id"] for r in got] == list(range(1, len(got) + 1)) and got[0]["_range_"] == "kept"
+    assert metadata.dense_ids(df.limit(0)).count() == 0
 
 
 def test_exact_n_sample_is_exact_and_stable(spark):
