@@ -17,6 +17,8 @@ items, so no step gathers an unbounded group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,3 +116,31 @@ def ranking_metrics(lists: DataFrame, truth: DataFrame, listed_users: DataFrame,
         F.avg("precision").alias("precision_at_k"),
         F.avg("ap").alias("map"),
     )
+
+
+def bootstrap_intervals(scores: DataFrame, columns: list[str], by: list[str] | None = None, replicates: int = 200,
+                        level: float = 0.95, seed: int = 42) -> DataFrame:
+    """For each column, its mean over readers with the bounds of a bootstrap interval:
+    the columns of ``by``, then <column>, <column>_low and <column>_high.
+
+    ``scores`` has one row for each reader (user_id) and group. A replicate draws readers with
+    replacement; at any size this comes to giving each a Poisson weight, here made from a
+    hash of the reader. So one pass sums all replicates, and the result can be repeated.
+    """
+    by = by or []
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "user_id", "replicate"), F.lit(2**52)) / F.lit(float(2**52))
+    # the weight is the number of steps of the Poisson(1) distribution function below a uniform number
+    steps = [sum(1 / math.factorial(i) for i in range(j + 1)) / math.e for j in range(12)]
+    weighted = scores.select(*by, "user_id", *columns, F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replicate"))
+    # replicate 0 is the mean itself
+    weight = F.when(F.col("replicate") == 0, F.lit(1)).otherwise(sum((drawn >= step).cast("int") for step in steps))
+    weighted = weighted.withColumn("weight", weight)
+    means = weighted.groupBy(*by, "replicate").agg(
+        *(F.try_divide(F.sum(F.col("weight") * F.col(c)), F.sum("weight")).alias(c) for c in columns)
+    )
+    tail, redrawn = (1 - level) / 2, F.col("replicate") > 0
+    return means.groupBy(*by).agg(*(measure for c in columns for measure in (
+        F.max(F.when(~redrawn, F.col(c))).alias(c),
+        F.percentile(F.when(redrawn, F.col(c)), tail).alias(f"{c}_low"),
+        F.percentile(F.when(redrawn, F.col(c)), 1 - tail).alias(f"{c}_high"),
+    )))

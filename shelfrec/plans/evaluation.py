@@ -157,6 +157,19 @@ def mean_average_precision(spark: SparkSession, data_dir: str, k: int = K, seed:
     return metrics.select("n_users", "map")
 
 
+def popular_books(train: DataFrame, k: int) -> DataFrame:
+    """book_id, pos: the ``k`` books with the most relevant train rows, ties by smaller id."""
+    popular = (
+        train.where(F.col("rating") >= ranking.RELEVANT_RATING)
+        .groupBy("book_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("book_id").asc())
+        .limit(k)
+    )
+    order = Window.orderBy(F.col("n").desc(), F.col("book_id").asc())
+    return popular.select("book_id", F.row_number().over(order).alias("pos"))
+
+
 def popularity_recommend_eval(spark: SparkSession, data_dir: str, k: int = K, seed: int = 42) -> DataFrame:
     """Most-popular-books baseline on validation: n_users, precision_at_k, map.
 
@@ -165,19 +178,9 @@ def popularity_recommend_eval(spark: SparkSession, data_dir: str, k: int = K, se
     rows instead of being copied per user.
     """
     split = saved_split(spark, data_dir, seed)
-    popular = (
-        split.where((F.col("split") == "train") & (F.col("rating") >= ranking.RELEVANT_RATING))
-        .groupBy("book_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("book_id").asc())
-        .limit(k)
-    )
-    ranked = popular.withColumn(
-        "pos", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("book_id").asc()))
-    )
     truth = ranking.truth_pairs(split.where(F.col("split") == "val"))
     truth_size = truth.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_truth"))
-    hits = truth.join(F.broadcast(ranked.select("book_id", "pos")), "book_id")
+    hits = truth.join(F.broadcast(popular_books(split.where(F.col("split") == "train"), k)), "book_id")
     w = Window.partitionBy("user_id").orderBy("pos")
     hits = hits.withColumn("hits_so_far", F.row_number().over(w))
     per_user = hits.groupBy("user_id").agg(
