@@ -5,7 +5,8 @@ Jensen-Shannon distance, with references for each language. The references are
 the median shares over all documents of that language, so ordinary text defines
 what is normal, however bad the rest is, and long documents don't outweigh
 others. Text full of symbols, capitals or separators lies far from every
-language's characters, and foreign or random words far from its words.
+language's characters, and random words far from its words. Documents labelled with
+a language that has no reference are not judged by their words.
 
 Only built-in DataFrame functions run here.
 """
@@ -184,11 +185,12 @@ def _odd_words(n_words: Column, distance: Column, references: list[list[float]])
 def judge(measured: DataFrame, name: str, references: dict[str, dict[str, list[float]]]) -> DataFrame:
     """Add base_failed, character_distance, word_distance and kept to the struct ``name``."""
     counts = F.col(name)
+    comparable = F.coalesce(F.col("lang").isin(*references), F.lit(True))
     carried = [F.col(f"`{column}`") for column in measured.columns if column != name]
     step = measured.select(*carried, name, _shares(counts["characters"]).alias("_characters"),
                            _shares(counts["words"]).alias("_words"))
     step = step.select(
-        *carried, name,
+        *carried, name, comparable.alias("_comparable"),
         _nearest(F.col("_characters"), [r["characters"] for r in references.values()]).alias("_characters"),
         _nearest(F.col("_words"), [r["words"] for r in references.values()]).alias("_words"),
     )
@@ -196,7 +198,7 @@ def judge(measured: DataFrame, name: str, references: dict[str, dict[str, list[f
         100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
     )
     odd = (counts["word_chars"] >= MIN_CHARS_JUDGED) & (F.col("_characters") > MAX_CHARACTER_DISTANCE)
-    odd |= _odd_words(counts["n_words"], F.col("_words"), [r["words"] for r in references.values()])
+    odd |= F.col("_comparable") & _odd_words(counts["n_words"], F.col("_words"), [r["words"] for r in references.values()])
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return step.select(*carried, F.struct(
         *[counts[field].alias(field) for field in fields],
@@ -209,7 +211,7 @@ def assess(docs: DataFrame, work: Workspace, name: str) -> DataFrame:
     """Add the struct column ``name`` with counts and verdict to each document.
 
     ``docs`` has text and lang. A null text has no words and fails. Documents of
-    unknown language are compared with all references, like any other. Every row
+    unknown language are compared with all references. Every row
     is judged on its own, so null and repeated ids don't matter. The measured
     rows are written once: the references need all of them before the verdicts.
     """
