@@ -123,10 +123,14 @@ def test_well_punctuated_random_words_are_rejected(spark):
 def test_languages_without_reference_are_not_judged_by_words(spark):
     rng = random.Random(7)
     polish = "rzeka płynie przez starą dolinę obok młyna lasu i pola gdzie młynarz miele zboże dla całej wsi".split()
-    english = [(i, " ".join(rng.choice(["the of and to in is", f"river{rng.randrange(900)}"]) for _ in range(80)) + ".", "en", "")
-               for i in range(20)]
-    texts = [" ".join(" ".join(rng.choices(polish, k=9)).capitalize() + "." for _ in range(count)) for count in (8, 60, 170)]
-    rows = [*english, *((100 + i, text, "pl", "") for i, text in enumerate(texts)), (200, texts[-1], "en", "")]
+    english = [*"the of and to in is".split(), *(f"river{'abcdefghij'[i]}" for i in range(10))]
+
+    def sentences(words: list[str], count: int) -> str:
+        return " ".join(" ".join(rng.choices(words, k=9)).capitalize() + "." for _ in range(count))
+
+    rows = [(i, sentences(english, 20), "en", "") for i in range(20)]
+    texts = [sentences(polish, count) for count in (8, 60, 170)]
+    rows += [*((100 + i, text, "pl", "") for i, text in enumerate(texts)), (200, texts[-1], "en", "")]
     kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, SCHEMA), Workspace(spark, "test"))
     assert {r.doc_id for r in kept.collect()} == {*range(20), 100, 101, 102}
 
