@@ -68,7 +68,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated interaction with both factors: user_id, book_id, rating, prediction."""
     uf, bf = factor_tables(spark, data_dir)
     rated = rated_rows(load(spark, data_dir, "interactions"))
-    pred = scoring.predict_pairs(rated, uf, bf, factor_rank(bf))
+    pred = scoring.predict_pairs(rated, uf, bf, factor_rank(bf), spread=True)
     return pred.select("user_id", "book_id", "rating", "prediction")
 
 
