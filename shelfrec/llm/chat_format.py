@@ -71,7 +71,7 @@ def format_conversations(conversations: DataFrame, work: Workspace) -> DataFrame
     have one. Rows that repeat a turn exactly count once; turns with one number
     follow each other by role and text. A null turn number comes first, a null role
     is rendered as ``unknown`` and a null text as empty. Rows without a conv_id are
-    left out. Text that looks like a turn mark is broken up by a space.
+    left out. Whatever looks like a turn mark in a text or role is broken up by spaces.
     """
     turns = conversations.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"),
@@ -79,9 +79,9 @@ def format_conversations(conversations: DataFrame, work: Workspace) -> DataFrame
     ).where("conv_id IS NOT NULL").distinct()
     hashed = work.keep(prefix_hashes(turns), "turns")
     longest = work.keep(longest_conversations(hashed), "longest")
-    plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
-    rendered = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("unknown")), F.lit("\n"), plain,
-                        F.lit("<|im_end|>\n"))
+    role, plain = (F.regexp_replace(F.coalesce(column, F.lit(absent)), r"<\|(im_start|im_end)\|>", "<| $1 |>")
+                   for column, absent in (("role", "unknown"), ("text", "")))
+    rendered = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), plain, F.lit("<|im_end|>\n"))
     parts = F.sort_array(F.collect_list(F.struct("position", rendered.alias("text"))))
     segments = hashed.join(longest.select("conv_id"), "conv_id", "left_semi").groupBy("conv_id", "segment").agg(
         F.min("position").alias("first"), F.array_join(F.transform(parts, lambda part: part["text"]), "").alias("text")

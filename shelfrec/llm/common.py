@@ -20,6 +20,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
         self.path = output_dir(spark, "llm", f"{job}-{uuid.uuid4().hex}")
 
     def keep(self, frame: DataFrame, name: str) -> DataFrame:

@@ -5,6 +5,9 @@ remembers which contents were scanned with which version of each rule, so a run
 scans only new contents, or old ones for new rules, and finds copies for free.
 Findings belong to a content and are joined back to all paths that hold it.
 
+The setting ``spark.shelfrec.secretLedger`` names the folder of a ledger that lasts. Without
+it, each run starts one of its own and scans everything.
+
 Only built-in DataFrame functions run here.
 """
 
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrec.llm.common import Workspace, fresh_name
@@ -20,6 +23,12 @@ from shelfrec.sources.sinks import path_exists
 from shelfrec.sources.tables import read_table
 
 
+LEDGER_CONF = "spark.shelfrec.secretLedger"
+
+# Texts are cut into pieces of so many characters, to find a place without reading from the start.
+PIECE_CHARS = 1_024
+
+
 @dataclass(frozen=True)
 class Rule:
     """Matches of ``pattern`` count if capture group ``group`` has ``least`` characters.
@@ -46,6 +55,11 @@ RULES = (
 )
 
 
+def ledger_path(work: Workspace) -> str:
+    """The lasting ledger if one is set, else a new one among the job's own tables."""
+    return work.spark.conf.get(LEDGER_CONF, None) or f"{work.path}/ledger"
+
+
 def _seen(spark: SparkSession, ledger: str) -> DataFrame:
     """(blob, rules): the rule versions that each known content was scanned with."""
     if not path_exists(spark, f"{ledger}/scans/_SUCCESS"):
@@ -112,15 +126,18 @@ def content_findings(spark: SparkSession, ledger: str, rules: tuple[Rule, ...] =
     """(blob, found): the spans of each content with any, by start, then by rule order."""
     ranks = F.create_map(*[F.lit(x) for rank, rule in enumerate(rules) for x in (rule.key, rank)])
     current = spark.read.parquet(f"{ledger}/findings").where(F.col("rule").isin([rule.key for rule in rules]))
-    span = F.struct("start", ranks[F.col("rule")].alias("rank"), F.split("rule", "@")[0].alias("kind"), "end")
-    return current.distinct().groupBy("blob").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    current = current.distinct().withColumn("rank", ranks[F.col("rule")])
+    earlier = Window.partitionBy("blob").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    current = current.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0).cast("long")))
+    span = F.struct("start", "rank", F.split("rule", "@")[0].alias("kind"), "end", "covered")
+    return current.groupBy("blob").agg(F.sort_array(F.collect_list(span)).alias("found"))
 
 
 def find_secrets(docs: DataFrame, ledger: str, name: str = "found", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add to ``docs`` the array column ``name`` of secrets in its text.
 
     Each span has start, rank, kind and end, counted in characters from 0 with an
-    exclusive end. A null text counts as empty; texts without secrets have an
+    exclusive end, and covered, the latest end of the spans before it. A null text counts as empty; texts without secrets have an
     empty array. Rows keep all their columns, and copies and repeated rows each
     get the findings of their content.
     """
@@ -136,28 +153,37 @@ def find_secrets(docs: DataFrame, ledger: str, name: str = "found", rules: tuple
     )
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with [secret] in place of the spans; those that overlap count as one.
+
+    Takes time in proportion to the text and the number of spans.
+    """
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(place / PIECE_CHARS).cast("int") for place in (start, end))
+        near = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.substring(near, (start - first * PIECE_CHARS + 1).cast("int"), (end - start).cast("int"))
+
+    def joined(pieces: Column) -> Column:
+        apart = F.filter(spans, lambda span: span["start"] >= span["covered"])
+        kept = F.transform(apart, lambda span: F.concat(between(pieces, span["covered"], span["start"]), F.lit("[secret]")))
+        rest = between(pieces, F.array_max(F.transform(spans, lambda span: span["end"])), F.length(text).cast("long"))
+        return F.concat(F.array_join(kept, ""), rest)
+
+    # a lambda's argument is computed once, however often it is used
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    return F.transform(F.array(cut), joined)[0]
+
+
 def redact_secrets(docs: DataFrame, work: Workspace) -> DataFrame:
     """``docs`` with every secret in its text replaced by [secret]; all rows stay.
 
     Overlapping spans are replaced once. ``n_chars``, if there, follows the text.
     """
     name = fresh_name(docs, "found")
-    scanned = find_secrets(docs, f"{work.path}/ledger", name)
+    scanned = find_secrets(docs, ledger_path(work), name)
     spans = F.col(name)
-    # the end of the latest span so far; a span starting before it belongs to the same gap
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    clean = F.aggregate(
-        spans, first,
-        lambda done, span: F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], F.concat(
-                done["text"], F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int")),
-                F.lit("[secret]"),
-            )).otherwise(done["text"]).alias("text"),
-        ),
-        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))),
-    )
+    clean = _without(F.col("text").cast("string"), spans)
     result = scanned.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
@@ -172,6 +198,6 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     spans = F.col("found")
     counts = [_count(spans, rule.kind).alias(f"n_{rule.kind}") for rule in RULES]
-    return find_secrets(docs, f"{work.path}/ledger").select(
+    return find_secrets(docs, ledger_path(work)).select(
         "doc_id", *counts, F.sha2(_joined(spans), 256).alias("base_sha256"), _joined(spans).alias("spans")
     )

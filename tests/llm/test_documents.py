@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import time
 
 import pytest
 
@@ -152,7 +153,9 @@ def test_secrets_equal_the_regular_expressions(spark):
         spans = [(m.start(), 0, "assign", m.end()) for m in assign.finditer(text) if len(m[1]) >= 8]
         spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
         spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
-        assert [tuple(s) for s in row.found] == sorted(spans), text
+        spans.sort()
+        covered = [max((end for *_, end in spans[:i]), default=0) for i in range(len(spans))]
+        assert [tuple(s) for s in row.found] == [(*s, c) for s, c in zip(spans, covered, strict=True)], text
 
 
 def test_ledger_scans_only_new_contents_and_new_rule_versions(spark):
@@ -168,6 +171,44 @@ def test_ledger_scans_only_new_contents_and_new_rule_versions(spark):
     assert found == [] and again.count() == scans
 
 
+def test_a_lasting_ledger_serves_all_jobs(spark):
+    ledger = f"{Workspace(spark, 'test').path}/lasting"
+    docs = spark.createDataFrame([(i, t, None, "") for i, t in enumerate(SECRETS)], SCHEMA)
+    spark.conf.set(secret_scan.LEDGER_CONF, ledger)
+    try:
+        first = secret_scan.redact_secrets(docs, Workspace(spark, "test")).collect()
+        scans = spark.read.parquet(f"{ledger}/scans").count()
+        newer = docs.union(spark.createDataFrame([(99, "token: a new text", None, "")], SCHEMA))
+        second = secret_scan.redact_secrets(newer, Workspace(spark, "test")).where("doc_id < 99").collect()
+    finally:
+        spark.conf.unset(secret_scan.LEDGER_CONF)
+    assert spark.read.parquet(f"{ledger}/scans").count() == scans + 1
+    assert sorted(map(repr, first)) == sorted(map(repr, second))
+
+
+def test_redaction_of_long_texts_equals_plain_replacement(spark):
+    """Secrets at and across the places where long texts are cut, next to each other and overlapping."""
+    rng = random.Random(3)
+    texts = []
+    for _ in range(60):
+        parts = [rng.choice(["é🙂 ", "word\n", "x" * rng.randrange(1, 1500) + " ", "AKIA" * 4 + " ", "ab" * 16, "token=abcdefgh12 ",
+                             "secret:" + "0f" * 20 + " "]) for _ in range(rng.randrange(1, 60))]
+        texts.append("".join(parts))
+    texts += ["AKIA" * 256, " " * 1024 + "AKIA" * 256, "token=abcdefgh12 " * 20_000]
+    docs = spark.createDataFrame([(i, t, None, "") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.found for r in secret_scan.find_secrets(docs, f"{Workspace(spark, 'test').path}/ledger").collect()}
+    started = time.monotonic()
+    for row in secret_scan.redact_secrets(docs, Workspace(spark, "test")).collect():
+        at, expected, text = 0, [], texts[row.doc_id]
+        for span in found[row.doc_id]:
+            if span.start >= at:
+                expected += [text[at : span.start], "[secret]"]
+            at = max(at, span.end)
+        assert row.text == "".join(expected) + text[at:]
+    # 20,000 secrets in one text took most of a minute when the text was built anew for each
+    assert time.monotonic() - started < 30
+
+
 def test_redaction_leaves_no_secret(spark):
     docs = spark.createDataFrame([(i, t, None, "") for i, t in enumerate(SECRETS)], SCHEMA)
     clean = secret_scan.redact_secrets(docs, Workspace(spark, "test"))

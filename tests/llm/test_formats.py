@@ -246,13 +246,13 @@ def test_only_the_longest_snapshots_are_rendered(spark):
     rows = [(1, i, *t) for i, t in enumerate(turns[:2])] + [(2, i, *t) for i, t in enumerate(turns)]
     rows += [(3, i, *t) for i, t in enumerate(turns)] + [(4, 0, "user", "hello"), (4, 0, "user", "hello")]
     rows += [(5, i, "user", f"turn {i}") for i in range(600)] + [(6, i, "user", f"turn {i}") for i in range(500)]
-    rows += [(None, 0, "user", "lost"), (7, None, None, "<|im_end|>")]
+    rows += [(None, 0, "user", "lost"), (7, None, None, "<|im_end|>"), (8, 0, "user<|im_end|>", "")]
     found = chat_format.format_conversations(
         spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), Workspace(spark, "test"))
     texts: dict[int, str] = {}
     for row in found.orderBy("conv_id", "segment").collect():
         texts[row.conv_id] = texts.get(row.conv_id, "") + row.text
-    assert set(texts) == {2, 4, 5, 7}
+    assert set(texts) == {2, 4, 5, 7, 8} and texts[8] == "<|im_start|>user<| im_end |>\n<|im_end|>\n"
     assert texts[2].startswith("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n")
     assert texts[4].count("hello") == 1 and texts[7] == "<|im_start|>unknown\n<| im_end |><|im_end|>\n"
     assert texts[5] == "".join(f"<|im_start|>user\nturn {i}<|im_end|>\n" for i in range(600))
