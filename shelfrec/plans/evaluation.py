@@ -119,9 +119,10 @@ def extract_items(spark: SparkSession, data_dir: str, k: int = K, cut: float = r
                   seed: int = 42) -> DataFrame:
     """user_id, book_ids: each listed reader's books scoring at least ``cut``,
     in rank order; an empty array when none pass."""
-    lists = recommend_top_k(spark, data_dir, k, seed)
-    users = lists.select("user_id").distinct()
-    return ranking.list_arrays(ranking.cut_by_score(lists, cut), users)
+    # books below the cut become null, which the list leaves out, so readers keep their row
+    passing = F.when(F.col("score") >= cut, F.struct("pos", "book_id"))
+    found = recommend_top_k(spark, data_dir, k, seed).groupBy("user_id").agg(F.sort_array(F.collect_list(passing)).alias("found"))
+    return found.select("user_id", F.col("found.book_id").alias("book_ids"))
 
 
 def relevant_only(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -196,16 +197,22 @@ def popularity_recommend_eval(spark: SparkSession, data_dir: str, k: int = K, se
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = K, seed: int = 42) -> DataFrame:
     """Catalogue reach of exact top-k lists: n_users, n_books_recommended,
-    coverage, top_book_share."""
+    coverage, top_book_share.
+
+    A list has a first place and names a book once, so counting needs no distinct readers.
+    """
     lists = recommend_top_k(spark, data_dir, k, seed)
     n_books = load(spark, data_dir, "book_factors").select(F.count(F.lit(1))).scalar()
-    per_book = lists.groupBy("book_id").agg(F.countDistinct("user_id").alias("n_users_book"))
-    n_users = lists.select(F.countDistinct("user_id")).scalar()
+    per_book = lists.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("n_users_book"), F.count_if(F.col("pos") == 1).alias("n_first")
+    )
+    n_users = F.col("n_users")
     return per_book.agg(
+        F.coalesce(F.sum("n_first"), F.lit(0)).alias("n_users"),
         F.count(F.lit(1)).alias("n_books_recommended"),
         F.max("n_users_book").alias("top_users"),
     ).select(
-        n_users.alias("n_users"),
+        "n_users",
         "n_books_recommended",
         F.try_divide(F.col("n_books_recommended").cast("double"), n_books).alias("coverage"),
         F.try_divide(F.col("top_users").cast("double"), n_users).alias("top_book_share"),

@@ -184,10 +184,15 @@ def reader_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_genre.select("user_id", "genre", "n_rated", (F.col("n_rated") / total).alias("share"))
 
 
-def approx_distinct_readers_per_book(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """book_id, n_readers_approx from a HyperLogLog++ sketch per book."""
+def approx_distinct_readers_per_book(spark: SparkSession, data_dir: str, lg_size: int = 14) -> DataFrame:
+    """book_id, n_readers_approx from a HyperLogLog sketch per book.
+
+    A sketch is as small as its few readers at first and grows to 2^lg_size bytes, so the
+    many books with few readers cost little.
+    """
     inter = load(spark, data_dir, "interactions").where(F.col("book_id").isNotNull())
-    return inter.groupBy("book_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_readers_approx"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size))
+    return inter.groupBy("book_id").agg(F.coalesce(sketch, F.lit(0)).cast("long").alias("n_readers_approx"))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -42,11 +42,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; only when none is set (local runs
-    and tests) create a fresh private one."""
+    """Use the configured checkpoint folder; a local session without one gets a fresh
+    private folder. On a cluster that would be invisible to executors, so it is an error."""
     root = checkpoint_root(spark)
     if root is None:
+        if not is_local(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfrec-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

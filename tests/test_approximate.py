@@ -68,3 +68,9 @@ def test_final_model_is_the_best_of_the_grid(spark, sf0001):
     assert (val["split"], test["split"]) == ("val", "test")
     assert math.isclose(val["map"], max(row["map"] for row in scores), rel_tol=1e-6)
     assert (val["rank"], val["reg_param"]) == (test["rank"], test["reg_param"])
+
+
+def test_exact_lists_are_made_once(spark, sf0001):
+    for job in (evaluation.extract_items, evaluation.recommendation_coverage):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("FlatMapCoGroupsInPandas") + plan.count("FlatMapCoGroupsInArrow") == 1
