@@ -162,3 +162,20 @@ def test_items_too_short_to_enter_a_list_are_not_scored(monkeypatch):
         assert all((a == b).all() for a, b in zip(chosen, expected, strict=True))
         assert all((a == row[b]).all() for a, b, row in zip(found, expected, scores, strict=True))
         assert n_scored < 0.5 * scores.size
+
+
+def test_exact_lists_are_final_after_scoring_and_take_odd_vectors(spark):
+    """However many items there are, lists are made in one task each: no partial lists are shuffled."""
+    vectors = np.random.default_rng(8).standard_normal((3000, 3)).round(1)
+    vectors[7], vectors[8], vectors[9] = [np.inf, 0, 1], [np.nan, 1, 1], 0
+    items = _factors(spark, [(i, v.tolist()) for i, v in enumerate(vectors)])
+    queries = _factors(spark, [(1, [1.0, 2.0, 3.0]), (2, [0.0, 0.0, 0.0]), (3, [1e-30, 0.0, 0.0]), (4, [1e20, -1e20, 0.0])])
+    best = topk.exact_top_k(queries, items, 40, query_block_rows=1, item_block_rows=100)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+    found = {q: [(r["iid"], r["score"]) for r in best.where(f"qid = {q}").orderBy("pos").collect()] for q in range(1, 5)}
+    asked = np.array([r["features"] for r in queries.orderBy("id").collect()])
+    with np.errstate(invalid="ignore"):
+        scores = topk.fixed_order_scores(asked, np.array([r["features"] for r in items.orderBy("id").collect()]))
+    for q, row in enumerate(scores, 1):
+        assert found[q] == [(i, row[i]) for i in topk.top_k_rows(row[None], np.arange(3000), 40)[0]]
