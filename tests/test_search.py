@@ -179,3 +179,12 @@ def test_exact_lists_are_final_after_scoring_and_take_odd_vectors(spark):
         scores = topk.fixed_order_scores(asked, np.array([r["features"] for r in items.orderBy("id").collect()]))
     for q, row in enumerate(scores, 1):
         assert found[q] == [(i, row[i]) for i in topk.top_k_rows(row[None], np.arange(3000), 40)[0]]
+
+
+def test_index_block_holds_items_in_their_stored_types(spark, scratch):
+    items = _random_factors(spark, 2000, 6, 9)
+    forest = rpf.build_forest(items, os.path.join(scratch, "small"), 16, 5, "dot", leaf_size=16)
+    block = index_search.ItemBlock(forest.items.toArrow(), forest.splits, 6, 16)
+    held = sum(part.nbytes for part in [block.vectors, block.codes, *block.orders, *block.sorted])
+    # a place and a leaf in each tree, then the vector and its code
+    assert held <= 2000 * (16 * (4 + 2) + 6 * 4 + block.codes.shape[0] * 2)
