@@ -188,3 +188,19 @@ def test_index_block_holds_items_in_their_stored_types(spark, scratch):
     held = sum(part.nbytes for part in [block.vectors, block.codes, *block.orders, *block.sorted])
     # a place and a leaf in each tree, then the vector and its code
     assert held <= 2000 * (16 * (4 + 2) + 6 * 4 + block.codes.shape[0] * 2)
+
+
+def test_serving_lists_are_written_without_another_shuffle(spark, sf0001, monkeypatch):
+    from shelfrec.plans import new_books, search
+
+    plans = {}
+    for module, query in ((new_books, "recommend_new_books"), (search, "recommend_all_readers")):
+        write = module.publish_table
+
+        def publish(frame, path, *args, name=query, write=write):
+            plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+            return write(frame, path, *args)
+
+        monkeypatch.setattr(module, "publish_table", publish)
+        assert getattr(module, query)(spark, sf0001, k=5).count()
+        assert "hashpartitioning(user_id" not in plans[query] and "REPARTITION_BY_COL" not in plans[query]
