@@ -73,4 +73,4 @@ def test_final_model_is_the_best_of_the_grid(spark, sf0001):
 def test_exact_lists_are_made_once(spark, sf0001):
     for job in (evaluation.extract_items, evaluation.recommendation_coverage):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("FlatMapCoGroupsInPandas") + plan.count("FlatMapCoGroupsInArrow") == 1
+        assert plan.count("MapInArrow score(") == 1
