@@ -204,3 +204,25 @@ def test_serving_lists_are_written_without_another_shuffle(spark, sf0001, monkey
         monkeypatch.setattr(module, "publish_table", publish)
         assert getattr(module, query)(spark, sf0001, k=5).count()
         assert "hashpartitioning(user_id" not in plans[query] and "REPARTITION_BY_COL" not in plans[query]
+
+
+def test_scores_that_reach_a_limit_are_all_found():
+    rng = np.random.default_rng(5)
+    for n in (7, 16, 100):
+        scores, least = rng.integers(0, 9, (20, n)).astype(np.float32), rng.integers(3, 9, 20).astype(np.float32)
+        scores[rng.random(scores.shape) < 0.05] = np.nan
+        least[0] = -np.inf
+        found = set(zip(*(part.tolist() for part in topk.reaching(scores, least)), strict=True))
+        assert found == set(zip(*(part.tolist() for part in np.nonzero(scores >= least[:, None])), strict=True))
+
+
+def test_lists_hold_the_smallest_ids_of_equal_scores():
+    rng = np.random.default_rng(6)
+    queries, items, ids = rng.integers(-1, 2, (9, 3)).astype(float), rng.integers(-2, 3, (400, 3)).astype(float), rng.permutation(400)
+    best = topk.BestLists(queries, 30)
+    for begin in range(0, 400, 50):
+        best.add(items[begin:begin + 50], ids[begin:begin + 50], 4.0)
+    rows, found, scores = best.lists()
+    for row, expected in enumerate(queries @ items.T):
+        order = np.lexsort((ids, -expected))[:30]
+        assert found[rows == row].tolist() == ids[order].tolist() and scores[rows == row].tolist() == expected[order].tolist()
