@@ -74,3 +74,8 @@ def test_exact_lists_are_made_once(spark, sf0001):
     for job in (evaluation.extract_items, evaluation.recommendation_coverage):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("MapInArrow score(") == 1
+
+
+def test_passing_books_are_listed_where_they_are_found(spark, sf0001):
+    plan = evaluation.extract_items(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("MapInArrow score(")[0]
