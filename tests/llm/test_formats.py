@@ -10,11 +10,12 @@ import zlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfrec.llm import chat_format, language_id, main_text, piece_tokens, token_files, web_archives
+from shelfrec.llm import chat_format, language_id, main_text, piece_tokens, token_files, web_archives, word_cache
 from shelfrec.llm.binary_files import write_files
 from shelfrec.llm.common import Workspace
 
@@ -68,6 +69,26 @@ def test_token_files_give_back_every_id(spark, texts):
         start += len(ids)
 
 
+def test_words_are_encoded_once_in_any_case_and_punctuation(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library, asked, encode = Tokenizer.from_str(definition), [], token_files._encode
+    monkeypatch.setattr(token_files, "_encode", lambda tokenizer, words: asked.extend(words) or encode(tokenizer, words))
+    token_files._tokenizer.cache_clear()
+    texts = ["Shelves shelves, SHELVES. shelves?! (shelves)", "", "don't, x', \u0130, a\u0130. caf\u00e9! e\u0301t\u00e9, a\u00bd, 12. end<|endoftext|>, a\tb,\r\n*** it's. \u4e66,x"]
+    found = token_files.encode_texts(definition, pa.array(["", *texts]).slice(1))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(word for word in asked if "shelves" in word.lower()) == ["(shelves)", "shelves"]
+
+
+def test_full_word_cache_keeps_early_words(monkeypatch):
+    monkeypatch.setattr(word_cache, "MAX_WORDS", 4)
+    asked = []
+    cache = word_cache.WordCache(lambda words: asked.extend(words) or [word.encode() for word in words])
+    assert [cache.join([[word]]) for word in "abcdeab"] == [[word.encode()] for word in "abcdeab"]
+    assert asked == list("abcde")
+
+
 def test_packed_blocks_round_trip():
     ids = np.random.default_rng(0).integers(0, 2**32, 3 * token_files.BLOCK_IDS + 5, dtype=np.uint32)
     content = token_files.pack(ids, [4, 9], [5, len(ids) - 5], 3, 1)
