@@ -112,7 +112,7 @@ def _tokenizer(definition: str) -> WordCache:
         """Encode stems and the punctuation after them once each, as no token holds both."""
         stems = [_stem(word) for word in words]
         tails = [word[len(stem):] for word, stem in zip(words, stems, strict=True)]
-        stems = [stem.lower() if stem.isascii() else stem for stem in stems]
+        stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
         codes = {part: cache.known.get(part) for part in {*stems, *tails}}
         new = [part for part, code in codes.items() if code is None]
         # the rules leave lower-case ASCII letters as they are

@@ -75,7 +75,7 @@ def test_words_are_encoded_once_in_any_case_and_punctuation(monkeypatch):
     library, asked, encode = Tokenizer.from_str(definition), [], token_files._encode
     monkeypatch.setattr(token_files, "_encode", lambda tokenizer, words: asked.extend(words) or encode(tokenizer, words))
     token_files._tokenizer.cache_clear()
-    texts = ["Shelves shelves, SHELVES. shelves?! (shelves)", "", "don't, x', \u0130, a\u0130. caf\u00e9! e\u0301t\u00e9, a\u00bd, 12. end<|endoftext|>, a\tb,\r\n*** it's. \u4e66,x"]
+    texts = ["Shelves shelves, SHELVES. shelves?! (shelves)", "", "don't, x', \u0130, a\u0130. caf\u00e9! e\u0301t\u00e9, a\u00bd, 12. end<|endoftext|>, END<|ENDOFTEXT|> <|EndOfText|>x, a\tb,\r\n*** it's. \u4e66,x"]
     found = token_files.encode_texts(definition, pa.array(["", *texts]).slice(1))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
     assert sorted(word for word in asked if "shelves" in word.lower()) == ["(shelves)", "shelves"]
