@@ -91,6 +91,22 @@ def test_repeated_rows_keep_their_multiplicity(spark):
     assert sorted(r["rn"] for r in numbered) == list(range(1, 15))
 
 
+def test_a_longer_log_is_split_in_more_tasks(spark, monkeypatch):
+    rows = _ratings(spark, [(u, b, 1, 3, 0) for u in range(60) for b in range(12)])
+    whole = sorted(map(tuple, splitting.split_ratings(rows).collect()))
+    monkeypatch.setattr(splitting, "ROWS_PER_TASK", 100)
+    split = splitting.split_ratings(rows)
+    assert split.rdd.getNumPartitions() == 8
+    assert sorted(map(tuple, split.collect())) == whole
+
+
+def test_heavy_readers_are_placed_across_blocks_of_books(spark):
+    val_user = users_in(0.6, 0.8)[0]
+    rows = _ratings(spark, [(val_user, b, 1, 4, 0) for b in [*range(1, 40), 5, 5, 17]])
+    one = sorted(map(tuple, splitting.split_ratings(rows).collect()))
+    assert sorted(map(tuple, splitting.split_ratings(rows, block_bits=2).collect())) == one
+
+
 def test_cohorts_do_not_depend_on_partitioning(spark):
     rows = [(u, b, 1, 3, 0) for u in range(60) for b in range(12)]
     one = splitting.split_ratings(_ratings(spark, rows).coalesce(1)).collect()
