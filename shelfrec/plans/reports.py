@@ -77,7 +77,8 @@ def interactions_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_id").cast("string").alias("ukey"), F.col("book_id").cast("string").alias("bkey"),
         "is_read", "rating", "is_reviewed",
     )
-    return keyed.join(users, "ukey").join(books, "bkey").select(
+    # readers last: their ids are long, so they are not shuffled, and equal ones lie together
+    return keyed.join(books, "bkey").join(users, "ukey").select(
         "user_ext", "book_ext", "is_read", "rating", "is_reviewed"
     )
 

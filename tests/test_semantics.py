@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrec.functions.genres import dominant_genre
 from shelfrec.operators import metadata, ranking, sampling, scoring, splitting, topk
+from shelfrec.plans import reports
 from shelfrec.sources import csv_export
 
 
@@ -91,12 +92,22 @@ def test_repeated_rows_keep_their_multiplicity(spark):
     assert sorted(r["rn"] for r in numbered) == list(range(1, 15))
 
 
-def test_a_longer_log_is_split_in_more_tasks(spark, monkeypatch):
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins as of tables that are too large to be sent to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_a_longer_log_is_split_in_more_tasks(spark, monkeypatch, shuffled_joins):
     rows = _ratings(spark, [(u, b, 1, 3, 0) for u in range(60) for b in range(12)])
     whole = sorted(map(tuple, splitting.split_ratings(rows).collect()))
-    monkeypatch.setattr(splitting, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(splitting, "ROWS_PER_TASK", 50)
     split = splitting.split_ratings(rows)
-    assert split.rdd.getNumPartitions() == 8
+    assert split.rdd.getNumPartitions() == 15
     assert sorted(map(tuple, split.collect())) == whole
 
 
@@ -259,3 +270,19 @@ def test_factor_norms_skip_broken_rows_and_report_empty_tables(spark, scratch):
     rows = {row["side"]: tuple(row)[1:] for row in reports.factor_norm_profile(spark, scratch).collect()}
     assert rows["user"] == (9, 5, 0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 4.0, 2.5)
     assert rows["book"] == (0, 0, 0, *[None] * 8)
+
+
+def test_the_translated_log_keeps_the_rows_of_a_reader_together(spark, scratch, shuffled_joins):
+    _ratings(spark, [(u, b, 1, 3, 0) for u in range(20) for b in range(30)]).write.parquet(f"{scratch}/interactions.parquet")
+    for side, n in (("user", 20), ("book", 30)):
+        ids = spark.createDataFrame([(str(i), f"{side}-{i}") for i in range(n)], f"{side}_id_csv string, {side}_id string")
+        ids.write.parquet(f"{scratch}/{side}_id_map.parquet")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # or so few rows would end in one partition
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = reports.interactions_external_ids(spark, scratch).select("user_ext", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(rows) == 600
+    assert len(set(rows)) == 20
